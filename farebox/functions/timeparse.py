@@ -29,7 +29,7 @@ def gtfs_time_seconds(text: Column) -> Column:
 
 def service_midnight(yyyymmdd: Column) -> Column:
     """Midnight of a ``yyyyMMdd`` service date as wall-clock time."""
-    return F.try_to_date(yyyymmdd, F.lit("yyyyMMdd")).cast("timestamp_ntz")
+    return F.try_to_date(yyyymmdd, "yyyyMMdd").cast("timestamp_ntz")
 
 
 def add_seconds(ts: Column, seconds: Column) -> Column:
@@ -41,12 +41,9 @@ def scheduled_arrival(start_date: Column, seconds: Column) -> Column:
     return add_seconds(service_midnight(start_date), seconds)
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_to_local(epoch_seconds: Column, tz: str = "UTC") -> Column:
     """POSIX seconds as wall-clock time in ``tz``."""
-    utc = add_seconds(_EPOCH_NTZ, epoch_seconds)
+    utc = add_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), epoch_seconds)
     if tz == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

@@ -36,7 +36,11 @@ def _latest_nonempty(list_col: Column, name: str) -> Column:
 
 
 def _lineage() -> list[Column]:
-    return [F.col("snapshot_id").alias("last_snapshot_id"), F.col("landed_at").alias("updated_at")]
+    return [
+        F.col("snapshot_id").alias("last_snapshot_id"),
+        F.col("landed_at").alias("updated_at"),
+        F.col("ord").alias("last_ord"),
+    ]
 
 
 VEHICLE_COLUMNS = [
