@@ -31,7 +31,7 @@ def _latest(cols: list[Column], name: str, order: Column | None = None) -> Colum
 
 
 def _latest_nonempty(list_col: Column, name: str) -> Column:
-    payload = F.struct(list_col.alias("items"), F.col("snapshot_id").alias("snapshot_id"))
+    payload = F.struct(list_col.alias("items"), F.col("snapshot_id").alias("snapshot_id"), F.col("ord").alias("ord"))
     return F.max_by(payload, F.when(F.size(list_col) > 0, F.col("ord"))).alias(name)
 
 
@@ -69,6 +69,7 @@ def vehicle_state(log: DataFrame, presence: str = R.REFERENCE) -> DataFrame:
         *KEY, "v.*",
         F.col("c.items").alias("carriages"),
         F.col("c.snapshot_id").alias("carriages_snapshot_id"),
+        F.col("c.ord").alias("carriages_ord"),
     )
 
 
@@ -83,6 +84,7 @@ def trip_update_state(log: DataFrame, presence: str = R.REFERENCE) -> DataFrame:
         *KEY, "t.*",
         F.col("s.items").alias("stop_updates"),
         F.col("s.snapshot_id").alias("stop_updates_snapshot_id"),
+        F.col("s.ord").alias("stop_updates_ord"),
     )
 
 
@@ -198,3 +200,31 @@ def vehicles_in_latest_snapshot(snapshots: DataFrame, entities: DataFrame) -> Da
                           "current_status", "timestamp"), "entity_pos").alias("v"),
     )
     return best.select("authority_id", "entity_id", "v.*")
+
+
+def _merge(prev: DataFrame, batch: DataFrame, list_prefix: str | None) -> DataFrame:
+    """Combine two state tables of the same kind as if built from both logs.
+
+    The main row follows ``last_ord``; a kept-if-non-empty child list follows
+    its own order column, so merging is independent of which side came first.
+    """
+    both = prev.unionByName(batch.select(*prev.columns))
+    list_cols = [f"{list_prefix}", f"{list_prefix}_snapshot_id", f"{list_prefix}_ord"] if list_prefix else []
+    main = [c for c in prev.columns if c not in KEY + list_cols]
+    aggs = [F.max_by(F.struct(*main), "last_ord").alias("m")]
+    if list_prefix:
+        aggs.append(F.max_by(F.struct(*list_cols), F.col(f"{list_prefix}_ord")).alias("c"))
+    merged = both.groupBy(*KEY).agg(*aggs)
+    return merged.select(*KEY, "m.*", *(["c.*"] if list_prefix else [])).select(*prev.columns)
+
+
+def merge_vehicle_state(prev: DataFrame, batch: DataFrame) -> DataFrame:
+    return _merge(prev, batch, "carriages")
+
+
+def merge_trip_update_state(prev: DataFrame, batch: DataFrame) -> DataFrame:
+    return _merge(prev, batch, "stop_updates")
+
+
+def merge_alert_state(prev: DataFrame, batch: DataFrame) -> DataFrame:
+    return _merge(prev, batch, None)

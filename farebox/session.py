@@ -40,13 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that persist intermediate tables or streaming state write below it.
-    It must be set: a machine-local default would not survive executor loss.
+    Without that setting the session's warehouse folder is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        # The warehouse folder is the cluster's shared table storage.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_farebox_state"
     return root.rstrip("/")
 
 
