@@ -163,7 +163,8 @@ _WEEKDAY_FLAGS = ["sunday", "monday", "tuesday", "wednesday", "thursday", "frida
 def service_days(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """Every date each service runs: calendar range and weekday flags, plus added
     dates, minus removed dates."""
-    days = calendar.select(
+    # A range that ends before it starts has no days (sequence would count down).
+    days = calendar.filter(F.col("start_date") <= F.col("end_date")).select(
         "service_id", F.explode(F.sequence("start_date", "end_date")).alias("service_date"),
         F.array(*[F.col(d) for d in _WEEKDAY_FLAGS]).alias("flags"),
     )

@@ -20,7 +20,7 @@ def _log(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.delay_observations(_log(spark, data_dir), StaticLoad(spark, data_dir).table("trips"))
+    return A.delay_observations(_log(spark, data_dir), StaticLoad.of(spark, data_dir).table("trips"))
 
 
 def delay_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def authority_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = S.trip_update_state(_log(spark, data_dir, distinct=False))
     return A.delay_propagation(S.trip_updates_current(trips), S.stop_time_updates_current(trips),
-                               StaticLoad(spark, data_dir).table("stop_times"))
+                               StaticLoad.of(spark, data_dir).table("stop_times"))
 
 
 # --- lookups over current state -------------------------------------------
@@ -133,25 +133,25 @@ def realtime_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- lookups over the loaded timetable -------------------------------------
 
 def stop_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LK.stop_time_seconds(StaticLoad(spark, data_dir).table("stop_times"))
+    return LK.stop_time_seconds(StaticLoad.of(spark, data_dir).table("stop_times"))
 
 
 def timetable_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     return LK.timetable_by_stop(load.table("stop_times"), load.table("trips"))
 
 
 def trips_by_route_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     return LK.trips_by_route_service(load.table("trips"), load.table("stop_times"))
 
 
 def shape_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LK.shape_lengths(StaticLoad(spark, data_dir).table("shapes"))
+    return LK.shape_lengths(StaticLoad.of(spark, data_dir).table("shapes"))
 
 
 def service_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     return LK.service_days(load.table("calendar"), load.table("calendar_dates"))
 
 
@@ -159,7 +159,7 @@ def stop_departures_window(spark: SparkSession, data_dir: str, service_date: dat
                            start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     start = start or datetime(service_date.year, service_date.month, service_date.day, 6)
     end = end or datetime(service_date.year, service_date.month, service_date.day, 10)
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     services = LK.service_days(load.table("calendar"), load.table("calendar_dates"))
     return LK.stop_departures_window(load.table("stop_times"), load.table("trips"), load.table("routes"),
                                      services, service_date, start, end)

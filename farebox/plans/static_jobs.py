@@ -21,8 +21,32 @@ from farebox.sources.archive import open_archive
 class StaticLoad:
     """The static load of every archive in ``data_dir`` as lazy DataFrames."""
 
+    _shared: dict[tuple[int, str], "StaticLoad"] = {}
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.archive = open_archive(spark, data_dir)
+        self._tables: dict[tuple[str, bool], DataFrame] = {}
+
+    @classmethod
+    def from_frames(cls, rows: DataFrame, sources: DataFrame) -> "StaticLoad":
+        """A load over given archive rows and source catalog (for example, rows landed so far)."""
+        load = cls.__new__(cls)
+        load.archive = None
+        load._tables = {}
+        load.__dict__.update(rows=rows, sources=sources)
+        return load
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "StaticLoad":
+        """The load of ``data_dir`` shared by all jobs of this session.
+
+        Jobs that need the timetable reuse one plan (and its persisted
+        tables) instead of rebuilding the validation chain each time.
+        """
+        key = (id(spark._jsparkSession), data_dir)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, data_dir)
+        return cls._shared[key]
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -45,8 +69,11 @@ class StaticLoad:
 
     def table(self, name: str, provenance: bool = False) -> DataFrame:
         """The loaded ``timetable_<name>`` table after all archives."""
-        spec = ST.SPECS[name]
-        return ST.replace_by_key(self.validated[name].valid, spec, provenance=provenance)
+        key = (name, provenance)
+        if key not in self._tables:
+            spec = ST.SPECS[name]
+            self._tables[key] = ST.replace_by_key(self.validated[name].valid, spec, provenance=provenance).persist()
+        return self._tables[key]
 
     def rejected(self) -> DataFrame:
         """Quarantined rows of every table with their reasons."""
@@ -122,23 +149,23 @@ def static_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def static_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.csv_cells(StaticLoad(spark, data_dir).chosen)
+    return ST.csv_cells(StaticLoad.of(spark, data_dir).chosen)
 
 
 def static_conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = StaticLoad(spark, data_dir).conformed("stop_times")
+    rows = StaticLoad.of(spark, data_dir).conformed("stop_times")
     return rows.select("feed_id", "archive", "row_pos", *ST.STOP_TIMES.column_names)
 
 
 def static_inject_agency(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     parts = [load.conformed(t).select("feed_id", "archive", "table_name", "row_pos", "file_agency_id", "agency_id")
              for t in ("stops", "trips", "shapes")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def static_typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     parts = [ST.type_failures(load.conformed(s.name), s) for s in ST.TABLES]
     parts = [p for p in parts if p is not None]
     out = parts[0]
@@ -148,7 +175,7 @@ def static_typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def static_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     parts = [ST.checked(load.conformed(s.name), s).filter(F.size("reasons") > 0)
              .select(*ST.ROW_ID, "reasons") for s in ST.TABLES]
     out = parts[0]
@@ -158,7 +185,7 @@ def static_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def static_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     parts = [t.checked.select(*ST.ROW_ID, F.explode("missing").alias("missing"))
              for t in load.validated.values() if t.spec.references]
     out = parts[0]
@@ -168,21 +195,21 @@ def static_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def static_replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    stops = StaticLoad(spark, data_dir).table("stops", provenance=True)
+    stops = StaticLoad.of(spark, data_dir).table("stops", provenance=True)
     return stops.select("stop_id", "agency_id", "stop_name", "feed_id", "archive", "row_pos")
 
 
 def static_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).row_counts()
+    return StaticLoad.of(spark, data_dir).row_counts()
 
 
 def static_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).fetch_audit()
+    return StaticLoad.of(spark, data_dir).fetch_audit()
 
 
 def static_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every archive; with ``out_dir`` the tables, quarantine and audit are written."""
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     if out_dir:
         load.write(out_dir)
         return spark.read.parquet(f"{out_dir}/load_report")
@@ -191,7 +218,7 @@ def static_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def primary_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first agency id listed in each archive's agency file (NULL without one)."""
-    load = StaticLoad(spark, data_dir)
+    load = StaticLoad.of(spark, data_dir)
     archives = load.rows.select("feed_id", "archive").distinct()
     first = (
         load.chosen.filter(F.col("table_name") == "agency")
@@ -204,32 +231,32 @@ def primary_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- loaded tables ---------------------------------------------------------
 
 def timetable_agency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).table("agency")
+    return StaticLoad.of(spark, data_dir).table("agency")
 
 
 def timetable_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).table("stops")
+    return StaticLoad.of(spark, data_dir).table("stops")
 
 
 def timetable_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).table("routes")
+    return StaticLoad.of(spark, data_dir).table("routes")
 
 
 def timetable_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).table("calendar")
+    return StaticLoad.of(spark, data_dir).table("calendar")
 
 
 def timetable_calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).table("calendar_dates")
+    return StaticLoad.of(spark, data_dir).table("calendar_dates")
 
 
 def timetable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).table("trips")
+    return StaticLoad.of(spark, data_dir).table("trips")
 
 
 def timetable_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).table("stop_times")
+    return StaticLoad.of(spark, data_dir).table("stop_times")
 
 
 def timetable_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StaticLoad(spark, data_dir).table("shapes")
+    return StaticLoad.of(spark, data_dir).table("shapes")

@@ -30,7 +30,7 @@ def run_poll_cycle(spark: SparkSession, data_dir: str, snapshots_path: str | Non
     out_dir = out_dir or new_run_dir(spark, "rt_poll_cycle")
     cycle = PC.PollCycle(
         spark=spark, out_dir=out_dir, entities=a.rt_entities, sources=a.feed_sources,
-        timetable=timetable(StaticLoad(spark, data_dir)) if with_eta else None,
+        timetable=timetable(StaticLoad.of(spark, data_dir)) if with_eta else None,
         session_tz=session_time_zone(spark),
     )
     stream = PC.snapshot_stream(spark, snapshots_path or data_dir, glob, files_per_batch)
@@ -115,9 +115,7 @@ def static_feed_stream(spark: SparkSession, data_dir: str, rows_path: str | None
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/landed/batch={batch_id}")
         landed = spark.read.parquet(f"{out_dir}/landed").drop("batch")
-        load = StaticLoad(spark, data_dir)
-        load.__dict__["rows"] = landed
-        load.write(f"{out_dir}/tables")
+        StaticLoad.from_frames(landed, a.feed_sources).write(f"{out_dir}/tables")
 
     query = (
         reader.parquet(rows_path or data_dir).writeStream.foreachBatch(apply)

@@ -53,9 +53,7 @@ def _load(spark):
     sources = spark.createDataFrame([(1, "auth", "static", "A", "https://a.test/f.zip", "f.zip", None)],
                                     "source_id bigint, authority string, kind string, agency_id string, url string, "
                                     "file string, endpoints array<struct<endpoint:string,format:string,entity:string>>")
-    load = StaticLoad.__new__(StaticLoad)
-    load.__dict__.update(rows=rows, sources=sources)
-    return load
+    return StaticLoad.from_frames(rows, sources)
 
 
 def test_members_bom_and_copies(spark):

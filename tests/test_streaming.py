@@ -33,7 +33,7 @@ def test_poll_cycle_restart_matches_batch(spark, tiny, scratch):
     _land(spark, a.rt_snapshots, landing, bounds[2], bounds[3], "part2")
     cycle = stream_jobs.run_poll_cycle(spark, tiny, snapshots_path=landing, glob="*.parquet", out_dir=out)
 
-    expect = ES.refresh_series(a.rt_snapshots, a.rt_entities, timetable(StaticLoad(spark, tiny)), "UTC")
+    expect = ES.refresh_series(a.rt_snapshots, a.rt_entities, timetable(StaticLoad.of(spark, tiny)), "UTC")
     assert _rows(cycle.latest("eta")) == _rows(expect)
     log = cycle.fetch_log()
     assert log.count() == a.rt_snapshots.count() == log.select("snapshot_id").distinct().count()
