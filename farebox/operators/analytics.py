@@ -287,3 +287,52 @@ def delay_propagation(trip_updates: DataFrame, stop_updates: DataFrame, stop_tim
         "authority_id", "entity_id", "trip_id", F.col("st_seq").alias("stop_sequence"), "stop_id",
         F.col("gov.delay").alias("propagated_delay"), F.col("gov.source").cast("bigint").alias("source_sequence"),
     )
+
+
+# Reference SQL (DuckDB dialect, archive tables registered as views) stating
+# what the fetch-log, feed-health and registry jobs return.
+
+FEED_FETCH_LOG_SQL = """
+WITH counts AS (
+    SELECT snapshot_id, count(DISTINCT entity_pos) AS n FROM rt_entities GROUP BY snapshot_id
+), endpoint_rows AS (
+    SELECT source_id, unnest(endpoints) AS e FROM feed_sources WHERE endpoints IS NOT NULL
+), endpoint_entity AS (
+    SELECT source_id, e.endpoint AS endpoint, min(e.entity) AS entity_type FROM endpoint_rows GROUP BY ALL
+)
+SELECT s.snapshot_id, s.source_id AS authority_id, s.endpoint, ee.entity_type, s.landed_at AS fetched_at,
+       CASE WHEN s.header IS NOT NULL THEN nullif(struct_extract(s.header, 'timestamp'), 0) END AS feed_timestamp,
+       CASE WHEN s.header IS NOT NULL THEN nullif(struct_extract(s.header, 'gtfs_realtime_version'), '') END
+           AS feed_version,
+       CASE WHEN s.header IS NOT NULL THEN coalesce(c.n, 0) ELSE 0 END AS entity_count,
+       CASE WHEN s.header IS NOT NULL THEN 1 ELSE 0 END AS status
+FROM rt_snapshots s
+LEFT JOIN counts c USING (snapshot_id)
+LEFT JOIN endpoint_entity ee ON ee.source_id = s.source_id AND ee.endpoint = s.endpoint
+"""
+
+FEED_HEALTH_SQL = """
+WITH s AS (
+    SELECT source_id, endpoint, landed_at, landed_path, header IS NULL AS failed,
+           CASE WHEN header IS NOT NULL THEN struct_extract(header, 'timestamp') END AS ts
+    FROM rt_snapshots
+), w AS (
+    SELECT *,
+           max(ts) OVER (PARTITION BY source_id, endpoint ORDER BY landed_at, landed_path
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+           epoch_us(landed_at) - lag(epoch_us(landed_at)) OVER (PARTITION BY source_id, endpoint
+                                                                ORDER BY landed_at, landed_path) AS gap
+    FROM s
+)
+SELECT source_id, endpoint, count(*) AS snapshots,
+       count(*) FILTER (WHERE failed) AS failed,
+       count(*) FILTER (WHERE NOT failed AND ts <= prev_max) AS stale,
+       count(*) FILTER (WHERE NOT failed AND epoch_us(landed_at) > (ts + 30) * 1000000) AS late,
+       coalesce(max(gap) / 1e6, 0.0) AS max_gap_seconds
+FROM w GROUP BY source_id, endpoint
+"""
+
+AUTHORITY_REGISTRY_SQL = """
+SELECT min(source_id) AS authority_id, authority, arg_min(url, source_id) AS url
+FROM feed_sources WHERE kind = 'realtime' GROUP BY authority
+"""

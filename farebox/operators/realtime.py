@@ -354,3 +354,13 @@ def alert_translation_unpivot(log: DataFrame) -> DataFrame:
     out = explode_translations(alerts)
     return out.select("snapshot_id", "entity_pos", "field_name", "translation_pos", "authority_id",
                       "entity_id", "language", "text_value", "image_url", "image_media_type")
+
+
+# Reference SQL (DuckDB dialect) stating what entity dispatch returns.
+ENTITY_DISPATCH_SQL = """
+SELECT DISTINCT e.snapshot_id, e.entity_pos, s.source_id AS authority_id, e.entity_id,
+       CASE WHEN e.vehicle IS NOT NULL THEN 'vehicle'
+            WHEN e.trip_update IS NOT NULL THEN 'trip_update'
+            WHEN e.alert IS NOT NULL THEN 'alert' END AS kind
+FROM rt_entities e JOIN rt_snapshots s USING (snapshot_id)
+"""

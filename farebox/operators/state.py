@@ -228,3 +228,31 @@ def merge_trip_update_state(prev: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_alert_state(prev: DataFrame, batch: DataFrame) -> DataFrame:
     return _merge(prev, batch, None)
+
+
+def deleted_keys(log: DataFrame) -> DataFrame:
+    """Keys whose latest occurrence in arrival order carries the deletion flag."""
+    return log.groupBy(*KEY).agg(
+        F.max_by(F.coalesce(F.col("is_deleted"), F.lit(False)), "ord").alias("deleted")
+    ).filter("deleted").select(*KEY)
+
+
+def cascade_delete(tables: dict[str, DataFrame], parents: DataFrame, snapshots: DataFrame) -> dict[str, DataFrame]:
+    """Remove deleted parents with their children and ETA rows; null references to deleted snapshots.
+
+    ``tables`` maps names to current-state tables keyed by (authority_id,
+    entity_id) (vehicle, trip-update and alert parents with their child
+    tables, and ``live_eta``).  ``parents`` lists the deleted keys and
+    ``snapshots`` the deleted snapshot ids.  Deletes are ``left_anti``
+    joins on the key; nulled references are a left join on the snapshot id.
+    """
+    gone = snapshots.select(F.col("snapshot_id").alias("_gone")).distinct()
+    out = {}
+    for name, df in tables.items():
+        kept = df.join(parents, KEY, "left_anti")
+        for ref in ("last_snapshot_id", "source_snapshot_id"):
+            if ref in kept.columns:
+                kept = kept.join(gone, F.col(ref) == F.col("_gone"), "left").withColumn(
+                    ref, F.when(F.col("_gone").isNull(), F.col(ref))).drop("_gone")
+        out[name] = kept.select(*df.columns)
+    return out

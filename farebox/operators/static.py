@@ -432,3 +432,18 @@ def replace_by_key(valid: DataFrame, spec: TableSpec, provenance: bool = False)
         F.max_by(F.struct(*[c for c in keep if c not in spec.key]), "_order").alias("w")
     )
     return winner.select(*spec.key, "w.*").select(*keep)
+
+
+# Reference SQL (DuckDB dialect) stating what the per-member row counts are.
+STATIC_ROW_COUNTS_SQL = """
+WITH m AS (
+    SELECT feed_id, archive, member_pos, regexp_extract(member, '[^/]*$') AS base_name FROM gtfs_feed_rows
+), chosen AS (
+    SELECT feed_id, archive, base_name, max(member_pos) AS member_pos FROM m GROUP BY ALL
+)
+SELECT m.feed_id, m.archive, regexp_replace(m.base_name, '\\.txt$', '') AS table_name, count(*) AS rows
+FROM m JOIN chosen USING (feed_id, archive, base_name, member_pos)
+WHERE m.base_name IN ('agency.txt', 'stops.txt', 'routes.txt', 'calendar.txt', 'calendar_dates.txt',
+                      'trips.txt', 'stop_times.txt', 'shapes.txt')
+GROUP BY ALL
+"""

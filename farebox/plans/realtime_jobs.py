@@ -112,3 +112,33 @@ def tombstone_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicles_in_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     a = open_archive(spark, data_dir)
     return S.vehicles_in_latest_snapshot(a.rt_snapshots, a.rt_entities)
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply deletions to current state: tombstoned keys lose their rows, children and ETAs,
+    and references to snapshots that failed to decode are nulled.  Returns rows kept per
+    authority and table."""
+    from farebox.plans.eta_jobs import compute_live_eta
+
+    a = open_archive(spark, data_dir)
+    log = R.entity_log(a.rt_snapshots, a.rt_entities, distinct=False)
+    vehicles, trips, alerts = S.vehicle_state(log), S.trip_update_state(log), S.alert_state(log)
+    tables = {
+        "vehicle_positions": S.vehicle_positions_current(vehicles),
+        "vehicle_carriage_details": S.carriage_details_current(vehicles),
+        "trip_updates": S.trip_updates_current(trips),
+        "stop_time_updates": S.stop_time_updates_current(trips),
+        "alerts": S.alerts_current(alerts),
+        "alert_active_periods": S.alert_periods_current(alerts),
+        "alert_informed_entities": S.alert_selectors_current(alerts),
+        "alert_translations": S.alert_translations_current(alerts),
+        "live_eta": compute_live_eta(spark, data_dir),
+    }
+    failed = a.rt_snapshots.filter(F.col("header").isNull()).select("snapshot_id")
+    kept = S.cascade_delete(tables, S.deleted_keys(log), failed)
+    parts = [df.groupBy("authority_id").agg(F.count("*").alias("rows")).select(
+        "authority_id", F.lit(name).alias("table_name"), "rows") for name, df in kept.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -63,3 +63,15 @@ def test_dispatch_order_and_counts(spark, tiny):
         ["snapshot_id", "entity_pos"])
     assert kinds.get("vehicle", 0) == int(ents.vehicle.notna().sum())
     assert kinds.get("trip_update", 0) == int((ents.vehicle.isna() & ents.trip_update.notna()).sum())
+
+
+def test_cascade_delete_removes_children_and_nulls_references(spark):
+    parents = spark.createDataFrame([(1, "gone")], "authority_id bigint, entity_id string")
+    vp = spark.createDataFrame([(1, "gone", 10), (1, "kept", 11), (2, "gone", 12)],
+                               "authority_id bigint, entity_id string, last_snapshot_id bigint")
+    cars = spark.createDataFrame([(1, "gone", 0, 10), (1, "kept", 0, 11)],
+                                 "authority_id bigint, entity_id string, carriage_sequence int, source_snapshot_id bigint")
+    deleted_snapshots = spark.createDataFrame([(11,)], "snapshot_id bigint")
+    out = S.cascade_delete({"vehicle_positions": vp, "vehicle_carriage_details": cars}, parents, deleted_snapshots)
+    assert sorted(map(tuple, out["vehicle_positions"].collect())) == [(1, "kept", None), (2, "gone", 12)]
+    assert [tuple(r) for r in out["vehicle_carriage_details"].collect()] == [(1, "kept", 0, None)]
