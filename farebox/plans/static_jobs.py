@@ -260,3 +260,18 @@ def timetable_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timetable_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return StaticLoad.of(spark, data_dir).table("shapes")
+
+
+def load_zip_archives(spark: SparkSession, landing_dir: str, sources: DataFrame, out_dir: str) -> DataFrame:
+    """Load landed zip archives: rows read in the tasks, validated, written below ``out_dir``.
+
+    Unreadable archives are written to ``out_dir/unreadable_archives``; the
+    other archives load as ``static_feed_load`` does.  Returns the load report.
+    """
+    from farebox.sources import zip_feed
+
+    rows, errors = zip_feed.archive_feed_rows(zip_feed.read_archives(spark, landing_dir), sources)
+    errors.write.mode("overwrite").parquet(f"{out_dir}/unreadable_archives")
+    load = StaticLoad.from_frames(rows, sources)
+    load.write(out_dir)
+    return spark.read.parquet(f"{out_dir}/load_report")
