@@ -19,6 +19,7 @@ from farebox.plans.static_jobs import StaticLoad
 from farebox.session import new_run_dir, session_time_zone
 from farebox.sources import realtime_feed as RF
 from farebox.sources.archive import open_archive
+from farebox.sources.sinks import write_table
 from farebox.streaming import poll_cycle as PC
 
 
@@ -149,7 +150,7 @@ def ingest_realtime(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     }
     counts = None
     for name, df in tables.items():
-        df.write.mode("overwrite").partitionBy("authority_id").parquet(f"{out_dir}/{name}")
+        write_table(df, f"{out_dir}/{name}", partition_by=["authority_id"])
         part = spark.read.schema(df.schema).parquet(f"{out_dir}/{name}").groupBy("authority_id").agg(
             F.count("*").alias("rows")).select("authority_id", F.lit(name).alias("table_name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
