@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import timeparse as T
+from farebox.operators import ordered as O
 from farebox.operators import realtime as R
 
 
@@ -108,20 +109,21 @@ def headway_regularity(log: DataFrame) -> DataFrame:
 def feed_health(snapshots: DataFrame, late_after: int = 30) -> DataFrame:
     """Failed, stale and late snapshots and the longest landing gap per feed.
 
-    Snapshots are ordered per (source, endpoint); the window is partitioned by
-    feed and only carries landing metadata, one row per poll.
+    Snapshots are ordered per (source, endpoint) by landing time and path.  The
+    running maximum of header times and the previous landing come from hourly
+    buckets of each feed, so a feed with most of the polls is not sorted in one
+    task.
     """
-    order = ["landed_at", "landed_path"]
-    w = Window.partitionBy("source_id", "endpoint").orderBy(*order)
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
     ts = F.when(F.col("header").isNotNull(), F.col("header.timestamp"))
     x = snapshots.select(
         "source_id", "endpoint", "landed_at", "landed_path",
         F.col("header").isNull().alias("failed"),
         ts.alias("ts"),
+        F.unix_micros("landed_at").alias("landed_us"),
     )
-    x = x.withColumn("prev_max_ts", F.max("ts").over(prior)).withColumn(
-        "gap", F.unix_micros("landed_at") - F.lag(F.unix_micros("landed_at")).over(w))
+    x = O.with_running(x, ["source_id", "endpoint"], ["landed_at", "landed_path"], O.hour_bucket("landed_at"),
+                       prior_max={"prev_max_ts": "ts"}, previous={"prev_landed_us": "landed_us"})
+    x = x.withColumn("gap", F.col("landed_us") - F.col("prev_landed_us"))
     return x.groupBy("source_id", "endpoint").agg(
         F.count("*").alias("snapshots"),
         F.count_if("failed").alias("failed"),
