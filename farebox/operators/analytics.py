@@ -338,3 +338,39 @@ AUTHORITY_REGISTRY_SQL = """
 SELECT min(source_id) AS authority_id, authority, arg_min(url, source_id) AS url
 FROM feed_sources WHERE kind = 'realtime' GROUP BY authority
 """
+
+
+def schedule_coverage(log: DataFrame, trips: DataFrame, services: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Scheduled trips per agency, route and service date, and how many of them
+    received at least one realtime trip update.
+
+    A trip update names its service date by ``start_date``; without one it
+    counts for the landing date in ``tz``.  Realtime matches the timetable by
+    ``trip_id``, as the ETA does.  Only service dates the realtime archive
+    reports on are listed, so days before or after the archive do not show as
+    uncovered.  The observed side is reduced to distinct (trip, date) pairs
+    before the join; the scheduled side is trips times running dates.
+    """
+    tu = R.of_kind(log, "trip_update")
+    observed = tu.select(
+        F.col("trip_update.trip.trip_id").alias("trip_id"),
+        F.coalesce(
+            F.to_date(F.col("trip_update.trip.start_date"), "yyyyMMdd"),
+            F.to_date(F.from_utc_timestamp("landed_at", tz)),
+        ).alias("service_date"),
+    ).filter(F.col("trip_id").isNotNull() & F.col("service_date").isNotNull()).distinct()
+    reported_dates = observed.select("service_date").distinct()
+    scheduled = (
+        trips.select("agency_id", "route_id", "service_id", "trip_id")
+        .join(services.select("service_id", "service_date").join(reported_dates, "service_date", "left_semi"),
+              "service_id")
+        .select("agency_id", "route_id", "trip_id", "service_date")
+        .distinct()
+    )
+    seen = observed.withColumn("seen", F.lit(True))
+    return (
+        scheduled.join(seen, ["trip_id", "service_date"], "left")
+        .groupBy("agency_id", "route_id", "service_date")
+        .agg(F.count("*").alias("scheduled_trips"), F.count_if(F.col("seen")).alias("covered_trips"))
+        .withColumn("coverage", F.col("covered_trips") / F.col("scheduled_trips"))
+    )

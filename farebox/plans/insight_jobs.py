@@ -163,3 +163,11 @@ def stop_departures_window(spark: SparkSession, data_dir: str, service_date: dat
     services = LK.service_days(load.table("calendar"), load.table("calendar_dates"))
     return LK.stop_departures_window(load.table("stop_times"), load.table("trips"), load.table("routes"),
                                      services, service_date, start, end)
+
+
+def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of scheduled trips per route and service date that received realtime trip updates."""
+    load = StaticLoad.of(spark, data_dir)
+    services = LK.service_days(load.table("calendar"), load.table("calendar_dates"))
+    return A.schedule_coverage(_log(spark, data_dir), load.table("trips"), services,
+                               spark.conf.get("spark.sql.session.timeZone"))
