@@ -7,7 +7,7 @@ pick the latest occurrence of a key with ``max_by`` instead of a sort.
 
 ``presence`` selects how unset and zero values are read:
 
-* ``"reference"`` (default): unset enum codes take their specification
+* ``"loader"`` (default): unset enum codes take their specification
   defaults, zero numbers and empty texts become NULL, a present arrival or
   departure event fills its unset fields with 0, and stop-update headsigns
   and assigned stops are always NULL.
@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 from farebox.functions import presence as P
 
-REFERENCE = "reference"
+LOADER = "loader"
 EXPLICIT = "explicit"
 
 ENTITY_KEY = ["snapshot_id", "entity_pos"]
 
 
 def _check(presence: str) -> bool:
-    if presence not in (REFERENCE, EXPLICIT):
-        raise ValueError(f"presence must be {REFERENCE!r} or {EXPLICIT!r}, not {presence!r}")
-    return presence == REFERENCE
+    if presence not in (LOADER, EXPLICIT):
+        raise ValueError(f"presence must be {LOADER!r} or {EXPLICIT!r}, not {presence!r}")
+    return presence == LOADER
 
 
 def arrival_order(landed_at: str = "landed_at", landed_path: str = "landed_path",
@@ -116,7 +116,7 @@ def _trip_columns(trip: Column, reference: bool) -> list[Column]:
 ID_COLUMNS = ["snapshot_id", "entity_pos", "authority_id", "entity_id"]
 
 
-def vehicle_columns(presence: str = REFERENCE) -> list[Column]:
+def vehicle_columns(presence: str = LOADER) -> list[Column]:
     """Flat vehicle-position columns from the ``vehicle`` payload."""
     ref = _check(presence)
     v = F.col("vehicle")
@@ -153,12 +153,12 @@ def vehicle_columns(presence: str = REFERENCE) -> list[Column]:
     ]
 
 
-def vehicle_flatten(log: DataFrame, presence: str = REFERENCE, extra: list[str] | None = None) -> DataFrame:
+def vehicle_flatten(log: DataFrame, presence: str = LOADER, extra: list[str] | None = None) -> DataFrame:
     """One row per vehicle entity with its vehicle, trip, position and status."""
     return of_kind(log, "vehicle").select(*ID_COLUMNS, *(extra or []), *vehicle_columns(presence))
 
 
-def trip_update_columns(presence: str = REFERENCE) -> list[Column]:
+def trip_update_columns(presence: str = LOADER) -> list[Column]:
     ref = _check(presence)
     tu = F.col("trip_update")
     desc = tu.getField("vehicle")
@@ -173,7 +173,7 @@ def trip_update_columns(presence: str = REFERENCE) -> list[Column]:
     ]
 
 
-def trip_update_flatten(log: DataFrame, presence: str = REFERENCE, extra: list[str] | None = None) -> DataFrame:
+def trip_update_flatten(log: DataFrame, presence: str = LOADER, extra: list[str] | None = None) -> DataFrame:
     """One row per trip-update entity with trip, vehicle, timestamp and delay."""
     return of_kind(log, "trip_update").select(*ID_COLUMNS, *(extra or []), *trip_update_columns(presence))
 
@@ -239,7 +239,7 @@ def _event(event: Column, name: str, reference: bool) -> list[Column]:
 
 
 def explode_stop_updates(df: DataFrame, updates: str = "stop_updates", keys: list[str] | None = None,
-                         presence: str = REFERENCE) -> DataFrame:
+                         presence: str = LOADER) -> DataFrame:
     """One row per stop-time update; ``update_pos`` is the 0-based position."""
     ref = _check(presence)
     keys = keys or ID_COLUMNS
@@ -259,7 +259,7 @@ def explode_stop_updates(df: DataFrame, updates: str = "stop_updates", keys: lis
     )
 
 
-def stop_time_update_explode(log: DataFrame, presence: str = REFERENCE) -> DataFrame:
+def stop_time_update_explode(log: DataFrame, presence: str = LOADER) -> DataFrame:
     trips = of_kind(log, "trip_update").withColumn("stop_updates", F.col("trip_update.stop_time_update"))
     out = explode_stop_updates(trips, presence=presence)
     return out.select(

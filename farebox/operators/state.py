@@ -58,7 +58,7 @@ TRIP_UPDATE_COLUMNS = [
 ALERT_COLUMNS = ["cause", "effect", "severity_level", *R.TEXT_FIELDS]
 
 
-def vehicle_state(log: DataFrame, presence: str = R.REFERENCE) -> DataFrame:
+def vehicle_state(log: DataFrame, presence: str = R.LOADER) -> DataFrame:
     """Latest vehicle row per key plus the latest non-empty carriage list."""
     vehicles = R.of_kind(log, "vehicle")
     agg = vehicles.groupBy(*KEY).agg(
@@ -73,7 +73,7 @@ def vehicle_state(log: DataFrame, presence: str = R.REFERENCE) -> DataFrame:
     )
 
 
-def trip_update_state(log: DataFrame, presence: str = R.REFERENCE) -> DataFrame:
+def trip_update_state(log: DataFrame, presence: str = R.LOADER) -> DataFrame:
     """Latest trip-update row per key plus the latest non-empty stop list."""
     trips = R.of_kind(log, "trip_update")
     agg = trips.groupBy(*KEY).agg(
@@ -123,7 +123,7 @@ def carriage_details_current(state: DataFrame) -> DataFrame:
     )
 
 
-def stop_time_updates_current(state: DataFrame, presence: str = R.REFERENCE) -> DataFrame:
+def stop_time_updates_current(state: DataFrame, presence: str = R.LOADER) -> DataFrame:
     keyed = state.select(*KEY, "stop_updates", F.col("stop_updates_snapshot_id").alias("source_snapshot_id"))
     return R.explode_stop_updates(keyed, keys=[*KEY, "source_snapshot_id"], presence=presence).select(
         *KEY, "update_pos", "stop_sequence", "stop_id", "arrival_delay", "arrival_time",
