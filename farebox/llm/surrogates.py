@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,16 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 #: What counts as an entity of each kind. Kinds are tried in this order at each position.
 KINDS = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}\.[A-Za-z]{2,24}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=(?:password|passwd|secret|token|api_key|apikey)(?:=|: | = )\"?)[^\s\"]{8,256}",
+    "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){0,8}\.[A-Za-z]{2,24}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=[=:] ?\"?)(?<=(?:password|passwd|secret|token|api_key|apikey)(?:=|: | = )\"?)[^\s\"]{8,256}",
     "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     "phone": r"(?<![\d.])\+?\d{1,3}[ -]?\(\d{2,4}\)[ -]?\d{3}[ -]?\d{4}(?!\d)",
     "address": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d]|\.\d)",
     "name": rf"\b(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY_KIND = "|".join(KINDS.values())
+#: Every entity holds one of these, and most texts none. Looking for plain strings is much faster than matching patterns.
+HINTS = (*"0123456789@", "AKIA", "passw", "secret", "token", "api", "Mr", "Ms", "Miss", "Madame", "Mme", "Monsieur", "Frau", "Herr", "Señor", "Sr", "Sir", "Госпо")
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Consonants, vowels, and how names end, per script.
 SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou", "a", "n"), "cyrillic": ("бвгдклмнпрстфз", "аеиоу", "а", "н")}
@@ -120,7 +124,7 @@ def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
 
 
 def _entities(text: Column) -> Column:
-    return F.when(text.rlike(ANY_KIND), F.regexp_extract_all(text, F.lit(ANY_KIND), F.lit(0)))
+    return F.when(reduce(Column.__or__, [text.contains(h) for h in HINTS]), F.regexp_extract_all(text, F.lit(ANY_KIND), F.lit(0)))
 
 
 def taken_twice(docs: DataFrame, key: str) -> dict[str, int]:
@@ -160,8 +164,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     found, count = free_name(docs, "found_entities"), free_name(docs, "entities")
     new = F.transform(F.col(found), lambda e: surrogate(e, key, tries(e)))
     between = F.split("text", ANY_KIND)
-    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(
+    text = F.when(F.coalesce(F.size(found), F.lit(0)) < 1, F.col("text")).otherwise(
         F.array_join(F.flatten(F.zip_with(between, new, lambda b, n: F.array(b, F.coalesce(n, F.lit(""))))), ""))
     rows = docs.withColumn(found, _entities(F.col("text")))
     return rows.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                       F.coalesce(F.size(found), F.lit(0)).alias(count))
+                       F.greatest(F.coalesce(F.size(found), F.lit(0)), F.lit(0)).alias(count))
