@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from farebox.functions.timeparse import gtfs_time_seconds
 from farebox.operators import static as ST
+from farebox.session import new_run_dir
 from farebox.sources.archive import open_archive
 
 
 class StaticLoad:
     """The static load of every archive in ``data_dir`` as lazy DataFrames."""
 
-    _shared: dict[tuple[int, str], "StaticLoad"] = {}
+    _shared: dict[tuple[int, str], tuple[frozenset, "StaticLoad"]] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.archive = open_archive(spark, data_dir)
@@ -41,12 +42,35 @@ class StaticLoad:
         """The load of ``data_dir`` shared by all jobs of this session.
 
         Jobs that need the timetable reuse one plan (and its persisted
-        tables) instead of rebuilding the validation chain each time.
+        tables) as long as the landed files are the same.  Once a file is
+        added, replaced or removed, the old load is released and a new one built.
         """
         key = (id(spark._jsparkSession), data_dir)
-        if key not in cls._shared:
-            cls._shared[key] = cls(spark, data_dir)
-        return cls._shared[key]
+        fresh = cls(spark, data_dir)
+        files = frozenset(
+            tuple(r) for table in (fresh.rows, fresh.sources)
+            for r in table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            .distinct().collect())
+        known = cls._shared.get(key)
+        if known is None or known[0] != files:
+            if known:
+                known[1].release()
+            cls._shared[key] = (files, fresh)
+        return cls._shared[key][1]
+
+    @classmethod
+    def forget(cls) -> None:
+        """Release every shared load."""
+        for _, load in cls._shared.values():
+            load.release()
+        cls._shared.clear()
+
+    def release(self) -> None:
+        """Free the tables this load has persisted; they are computed anew if used again."""
+        for df in self._tables.values():
+            df.unpersist()
+        for loaded in self.__dict__.get("validated", {}).values():
+            loaded.checked.unpersist()
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -208,12 +232,13 @@ def static_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def static_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load every archive; with ``out_dir`` the tables, quarantine and audit are written."""
-    load = StaticLoad.of(spark, data_dir)
-    if out_dir:
-        load.write(out_dir)
-        return spark.read.parquet(f"{out_dir}/load_report")
-    return load.load_report()
+    """Load every archive and write the tables, quarantine and audit below ``out_dir``.
+
+    Without ``out_dir`` they go to a new run folder.  Returns the load report.
+    """
+    out_dir = out_dir or new_run_dir(spark, "static_feed_load")
+    StaticLoad.of(spark, data_dir).write(out_dir)
+    return spark.read.parquet(f"{out_dir}/load_report")
 
 
 def primary_agency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,13 @@ from farebox.sources.sinks import write_table
 from farebox.streaming import poll_cycle as PC
 
 
+def landed_files(data_dir: str, table: str) -> str:
+    """A pattern for a file stream that matches a table stored as one file as well as a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def run_poll_cycle(spark: SparkSession, data_dir: str, snapshots_path: str | None = None,
-                   glob: str | None = "rt_snapshots.parquet", with_eta: bool = True,
+                   glob: str | None = None, with_eta: bool = True,
                    out_dir: str | None = None, files_per_batch: int = 1) -> PC.PollCycle:
     """Stream landed snapshots through the poll cycle; returns the finished cycle."""
     a = open_archive(spark, data_dir)
@@ -34,7 +39,7 @@ def run_poll_cycle(spark: SparkSession, data_dir: str, snapshots_path: str | Non
         timetable=timetable(StaticLoad.of(spark, data_dir)) if with_eta else None,
         session_tz=session_time_zone(spark),
     )
-    stream = PC.snapshot_stream(spark, snapshots_path or data_dir, glob, files_per_batch)
+    stream = PC.snapshot_stream(spark, snapshots_path or landed_files(data_dir, "rt_snapshots"), glob, files_per_batch)
     PC.run(cycle, stream, f"{out_dir}/_checkpoint")
     return cycle
 
@@ -72,7 +77,7 @@ PAYLOAD_DDL = "payload_id bigint, source_id bigint, endpoint string, landed_path
 
 
 def payload_decode_stream(spark: SparkSession, data_dir: str, payloads_path: str | None = None,
-                          glob: str | None = "rt_payloads.parquet", out_dir: str | None = None) -> DataFrame:
+                          glob: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Decode raw payloads as they land; decoded entities and summaries go to file sinks."""
     from pyspark.sql import types as T
 
@@ -80,7 +85,7 @@ def payload_decode_stream(spark: SparkSession, data_dir: str, payloads_path: str
     reader = spark.readStream.schema(T._parse_datatype_string(PAYLOAD_DDL)).option("maxFilesPerTrigger", 1)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    decoded = RF.decode_payloads(reader.parquet(payloads_path or data_dir))
+    decoded = RF.decode_payloads(reader.parquet(payloads_path or landed_files(data_dir, "rt_payloads")))
     query = (
         decoded.writeStream.format("parquet")
         .option("path", f"{out_dir}/decoded")
@@ -98,7 +103,7 @@ ROWS_DDL = ("feed_id bigint, archive string, fetched_at timestamp, member string
 
 
 def static_feed_stream(spark: SparkSession, data_dir: str, rows_path: str | None = None,
-                       glob: str | None = "gtfs_feed_rows.parquet", out_dir: str | None = None) -> DataFrame:
+                       glob: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Load static archives as their rows land; each batch re-applies archives in landing order.
 
     Rows are appended to a landing log per batch (overwritten on retry); the
@@ -119,7 +124,7 @@ def static_feed_stream(spark: SparkSession, data_dir: str, rows_path: str | None
         StaticLoad.from_frames(landed, a.feed_sources).write(f"{out_dir}/tables")
 
     query = (
-        reader.parquet(rows_path or data_dir).writeStream.foreachBatch(apply)
+        reader.parquet(rows_path or landed_files(data_dir, "gtfs_feed_rows")).writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
