@@ -287,7 +287,7 @@ def delay_propagation(trip_updates: DataFrame, stop_updates: DataFrame, stop_tim
     out = merged.filter((F.col("kind") == 1) & (F.col("seq") >= F.col("first_update")))
     return out.select(
         "authority_id", "entity_id", "trip_id", F.col("st_seq").alias("stop_sequence"), "stop_id",
-        F.col("gov.delay").alias("propagated_delay"), F.col("gov.source").cast("bigint").alias("source_sequence"),
+        F.col("gov.delay").alias("propagated_delay"), F.when(F.col("gov.delay").isNotNull(), F.col("gov.source")).cast("bigint").alias("source_sequence"),
     )
 
 
@@ -355,8 +355,8 @@ def schedule_coverage(log: DataFrame, trips: DataFrame, services: DataFrame, tz:
     observed = tu.select(
         F.col("trip_update.trip.trip_id").alias("trip_id"),
         F.coalesce(
-            F.to_date(F.col("trip_update.trip.start_date"), "yyyyMMdd"),
-            F.to_date(F.from_utc_timestamp("landed_at", tz)),
+            F.try_to_date(F.col("trip_update.trip.start_date"), "yyyyMMdd"),
+            F.to_date(F.convert_timezone(None, F.lit(tz), F.col("landed_at").cast("timestamp_ntz"))),
         ).alias("service_date"),
     ).filter(F.col("trip_id").isNotNull() & F.col("service_date").isNotNull()).distinct()
     reported_dates = observed.select("service_date").distinct()

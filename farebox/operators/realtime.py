@@ -53,14 +53,22 @@ def snapshot_meta(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def entity_log(snapshots: DataFrame, entities: DataFrame, distinct: bool = True) -> DataFrame:
+PAYLOADS = ("vehicle", "trip_update", "alert")
+
+
+def entity_log(snapshots: DataFrame, entities: DataFrame, distinct: bool = True, kind: str | None = None) -> DataFrame:
     """Entities tagged with their snapshot's authority, landing and arrival order.
 
     ``distinct`` collapses exact copies, which share ``(snapshot_id,
     entity_pos)``.  Jobs that keep only the latest occurrence of a key can
     skip it: copies carry the same order and values, so ``max_by`` is
-    unaffected and the extra shuffle is saved.
+    unaffected and the extra shuffle is saved.  With ``kind`` only entities of
+    that kind stay, and their other payloads are null, before any shuffle.
     """
+    if kind:
+        types = {f.name: f.dataType for f in entities.schema}
+        entities = of_kind(entities, kind).drop("kind").withColumns(
+            {p: F.lit(None).cast(types[p]) for p in PAYLOADS if p != kind})
     if distinct:
         entities = entities.dropDuplicates(ENTITY_KEY)
     return (

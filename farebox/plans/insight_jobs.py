@@ -14,13 +14,13 @@ from farebox.plans.static_jobs import StaticLoad
 from farebox.sources.archive import open_archive
 
 
-def _log(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+def _log(spark: SparkSession, data_dir: str, distinct: bool = True, kind: str | None = None) -> DataFrame:
     a = open_archive(spark, data_dir)
-    return R.entity_log(a.rt_snapshots, a.rt_entities, distinct=distinct)
+    return R.entity_log(a.rt_snapshots, a.rt_entities, distinct=distinct, kind=kind)
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.delay_observations(_log(spark, data_dir), StaticLoad.of(spark, data_dir).table("trips"))
+    return A.delay_observations(_log(spark, data_dir, kind="trip_update"), StaticLoad.of(spark, data_dir).table("trips"))
 
 
 def delay_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +48,15 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occupancy_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.occupancy_by_route(_log(spark, data_dir))
+    return A.occupancy_by_route(_log(spark, data_dir, kind="vehicle"))
 
 
 def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.vehicle_sessions(_log(spark, data_dir))
+    return A.vehicle_sessions(_log(spark, data_dir, kind="vehicle"))
 
 
 def trip_delay_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.trip_delay_trajectory(_log(spark, data_dir))
+    return A.trip_delay_trajectory(_log(spark, data_dir, kind="trip_update"))
 
 
 def entity_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,5 +169,5 @@ def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of scheduled trips per route and service date that received realtime trip updates."""
     load = StaticLoad.of(spark, data_dir)
     services = LK.service_days(load.table("calendar"), load.table("calendar_dates"))
-    return A.schedule_coverage(_log(spark, data_dir), load.table("trips"), services,
+    return A.schedule_coverage(_log(spark, data_dir, kind="trip_update"), load.table("trips"), services,
                                spark.conf.get("spark.sql.session.timeZone"))

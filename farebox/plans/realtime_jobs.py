@@ -14,9 +14,9 @@ from farebox.operators import state as S
 from farebox.sources.archive import open_archive
 
 
-def _log(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+def _log(spark: SparkSession, data_dir: str, distinct: bool = True, kind: str | None = None) -> DataFrame:
     a = open_archive(spark, data_dir)
-    return R.entity_log(a.rt_snapshots, a.rt_entities, distinct=distinct)
+    return R.entity_log(a.rt_snapshots, a.rt_entities, distinct=distinct, kind=kind)
 
 
 def rt_entity_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,35 +24,35 @@ def rt_entity_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.vehicle_flatten(_log(spark, data_dir))
+    return R.vehicle_flatten(_log(spark, data_dir, kind="vehicle"))
 
 
 def trip_update_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.trip_update_flatten(_log(spark, data_dir))
+    return R.trip_update_flatten(_log(spark, data_dir, kind="trip_update"))
 
 
 def alert_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.alert_flatten(_log(spark, data_dir))
+    return R.alert_flatten(_log(spark, data_dir, kind="alert"))
 
 
 def carriage_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.carriage_explode(_log(spark, data_dir))
+    return R.carriage_explode(_log(spark, data_dir, kind="vehicle"))
 
 
 def stop_time_update_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.stop_time_update_explode(_log(spark, data_dir))
+    return R.stop_time_update_explode(_log(spark, data_dir, kind="trip_update"))
 
 
 def alert_period_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.alert_period_explode(_log(spark, data_dir))
+    return R.alert_period_explode(_log(spark, data_dir, kind="alert"))
 
 
 def alert_entity_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.alert_entity_explode(_log(spark, data_dir))
+    return R.alert_entity_explode(_log(spark, data_dir, kind="alert"))
 
 
 def alert_translation_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.alert_translation_unpivot(_log(spark, data_dir))
+    return R.alert_translation_unpivot(_log(spark, data_dir, kind="alert"))
 
 
 # --- current state ---------------------------------------------------------
