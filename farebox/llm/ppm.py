@@ -34,7 +34,7 @@ from farebox.llm.common import saved, training_part, with_row_key
 DEPTH = 24
 SHARD_WORDS = 200_000
 #: So many of the most frequent words are sent to every task; rarer ones are looked up by a join.
-FREQUENT_WORDS = 400_000
+FREQUENT_WORDS = 150_000
 SUM_BUCKETS, KIND_BUCKETS = 56, 16
 #: Lengths of the shorter contexts. Those above two bytes share 65,536 slots by a hash, so their counts have a fixed size.
 SHORT = (4, 3, 2)
@@ -327,31 +327,31 @@ def score_documents(docs: DataFrame, held_out_parts: int = 10, frequent: int = F
         get, size = place.get, len(place)
         for b in batches:
             rare, done = [], []
-            for row, text in zip(b["row"], b["text"]):
+            for row, doc, text in zip(b["row"], b["doc_id"], b["text"]):
                 found = (text or "").encode().lower().split()
                 found.append(b"")
                 own: dict[bytes, int] = {}
                 at = np.fromiter((i if (i := get(w)) is not None else size + own.setdefault(w, len(own)) for w in found), dtype=np.int64, count=len(found))
                 hit, barred, cost = repeated(at)
                 known, coded, barred = at[at < size], at[(at < size) & ~hit], barred[(barred >= 0) & (barred < size)]
-                done.append((row, len(found), len(known), base_of[known].sum(), score_of[coded].sum() + cost - np.log10(1 - 10 ** score_of[barred]).sum()))
+                done.append((row, doc, len(found), len(known), base_of[known].sum(), score_of[coded].sum() + cost - np.log10(1 - 10 ** score_of[barred]).sum()))
                 times, missed = (np.bincount(at[x] - size, minlength=len(own)) for x in (at >= size, (at >= size) & ~hit))
                 rare += zip([row] * len(own), own, times.tolist(), missed.tolist())
-            sums = pd.DataFrame(done, columns=["row", "n_tokens", "n_known", "base_score", "score"])
+            sums = pd.DataFrame(done, columns=["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
             # no word holds a space, so this key only keeps the rows of finished sums apart in the join
             sums["word"], sums["times"], sums["coded"] = [b" %d" % r for r in sums["row"]], 0, 0
             yield sums
             for i in range(0, len(rare), 100_000):
-                yield pd.DataFrame(rare[i : i + 100_000], columns=["row", "word", "times", "coded"]).assign(n_tokens=0, n_known=0, base_score=0.0, score=0.0)
+                yield pd.DataFrame(rare[i : i + 100_000], columns=["row", "word", "times", "coded"]).assign(doc_id=None, n_tokens=0, n_known=0, base_score=0.0, score=0.0)
 
     keyed = with_row_key(docs.select("doc_id", "text"), "row")
-    parts = keyed.select("row", "text").mapInPandas(scan, "row long, word binary, times int, coded int, n_tokens int, n_known int, base_score double, score double")
+    parts = keyed.mapInPandas(scan, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, word binary, times int, coded int, n_tokens int, n_known int, base_score double, score double")
     looked_up = parts.join(words.select("word", "n", F.col("score").alias("own")), "word", "left")
     times = F.col("times")
     sums = looked_up.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),  # only the row of finished sums carries it
         F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("n") > 0, times).otherwise(0)).alias("n_known"),
         F.sum(F.col("base_score") + F.when(times > 0, times * base(F.coalesce("n", F.lit(0)))).otherwise(0.0)).alias("base_score"),
         F.sum(F.col("score") + F.when(F.col("coded") > 0, F.col("coded") * F.col("own")).otherwise(0.0)).alias("score"))
-    ids = with_row_key(docs.select("doc_id"), "row")
-    return ids.join(sums, "row").select("doc_id", (~training_part(F.col("doc_id"), held_out_parts)).alias("held_out"), "n_tokens", "n_known",
-                                        F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return sums.select("doc_id", (~training_part(F.col("doc_id"), held_out_parts)).alias("held_out"), "n_tokens", "n_known",
+                       F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
