@@ -7,7 +7,8 @@ The archive is a folder of Parquet tables:
   archive, as a header-to-cell map;
 * ``rt_snapshots``   - one row per landed realtime snapshot (decoded header);
 * ``rt_entities``    - the decoded entities of those snapshots;
-* ``rt_payloads``    - raw serialized realtime payloads still to be decoded.
+* ``rt_payloads``    - raw serialized realtime payloads still to be decoded;
+* ``gtfs_zips``      - raw static timetable zips still to be read.
 
 Readers are lazy: column pruning and filters reach the Parquet scan.
 """
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("feed_sources", "gtfs_feed_rows", "rt_snapshots", "rt_entities", "rt_payloads")
+TABLES = ("feed_sources", "gtfs_feed_rows", "rt_snapshots", "rt_entities", "rt_payloads", "gtfs_zips")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +54,10 @@ class Archive:
     def rt_payloads(self) -> DataFrame:
         return self.table("rt_payloads")
 
+    @property
+    def gtfs_zips(self) -> DataFrame:
+        return self.table("gtfs_zips")
+
 
 def open_archive(spark: SparkSession, data_dir: str) -> Archive:
     return Archive(spark, data_dir)
