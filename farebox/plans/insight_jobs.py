@@ -5,12 +5,19 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.operators import alert_impact as AI
 from farebox.operators import analytics as A
+from farebox.operators import journeys as J
 from farebox.operators import lookups as LK
+from farebox.operators import off_route as O
+from farebox.operators import punctuality as PU
 from farebox.operators import realtime as R
 from farebox.operators import state as S
+from farebox.operators import timetable_changes as TC
 from farebox.plans.static_jobs import StaticLoad
+from farebox.session import new_run_dir
 from farebox.sources.archive import open_archive
 
 
@@ -171,3 +178,57 @@ def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     services = LK.service_days(load.table("calendar"), load.table("calendar_dates"))
     return A.schedule_coverage(_log(spark, data_dir, kind="trip_update"), load.table("trips"), services,
                                spark.conf.get("spark.sql.session.timeZone"))
+
+
+# --- observed service against the timetable ---------------------------------
+
+SERVICE_DATE = date(2024, 3, 4)
+
+
+def _payloads(spark: SparkSession, data_dir: str, payload: str) -> DataFrame:
+    """The log of entities that carry ``payload``, whatever else they carry."""
+    a = open_archive(spark, data_dir)
+    return R.entity_log(a.rt_snapshots, a.rt_entities.filter(F.col(payload).isNotNull()).select(*R.ENTITY_KEY, payload))
+
+
+def _running_trips(load: StaticLoad, service_date: date) -> DataFrame:
+    services = LK.service_days(load.table("calendar"), load.table("calendar_dates"))
+    return load.table("trips").join(services.filter(F.col("service_date") == service_date), "service_id", "left_semi")
+
+
+def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far arrival predictions were off, by authority and by how long before the arrival they were made."""
+    predictions = PU.predicted_arrivals(_payloads(spark, data_dir, "trip_update"), StaticLoad.of(spark, data_dir).table("stop_times"))
+    return PU.eta_accuracy(PU.observed_arrivals(_payloads(spark, data_dir, "vehicle")), predictions)
+
+
+def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against scheduled running times between successive stops, to find where the timetable is too tight."""
+    load = StaticLoad.of(spark, data_dir)
+    return PU.segment_run_times(PU.observed_arrivals(_payloads(spark, data_dir, "vehicle")), load.table("stop_times"), load.table("trips"))
+
+
+def vehicle_off_route(spark: SparkSession, data_dir: str, limit_m: float = 100.0) -> DataFrame:
+    """Trips with their position reports over ``limit_m`` metres away from the planned path."""
+    load = StaticLoad.of(spark, data_dir)
+    return O.vehicle_off_route(_payloads(spark, data_dir, "vehicle"), load.table("trips"), load.table("shapes"), limit_m)
+
+
+def alert_impact(spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE) -> DataFrame:
+    """Scheduled stop calls, trips and stops that each current alert touches on a service day."""
+    load = StaticLoad.of(spark, data_dir)
+    st = S.alert_state(_log(spark, data_dir, distinct=False))
+    return AI.alert_impact(S.alerts_current(st), S.alert_selectors_current(st), load.sources, _running_trips(load, service_date),
+                           load.table("routes"), load.table("stop_times"))
+
+
+def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new timetable archive adds, removes or changes against the one before it."""
+    return TC.timetable_changes(open_archive(spark, data_dir).gtfs_feed_rows)
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE, start_seconds: int = 8 * 3600) -> DataFrame:
+    """How early every stop can be reached from each agency's busiest stop, leaving at ``start_seconds``."""
+    load = StaticLoad.of(spark, data_dir)
+    return J.earliest_arrivals(_running_trips(load, service_date), load.table("stop_times"), start_seconds,
+                               new_run_dir(spark, "earliest_arrivals"))
