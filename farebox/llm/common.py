@@ -23,12 +23,21 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+#: The setting that replaces the current number of cores where Spark plans how to cut files into partitions.
+CORES_FOR_SPLITS = "spark.sql.leafNodeDefaultParallelism"
+
+
 def with_row_key(df: DataFrame, name: str) -> DataFrame:
     """Number the rows, so that rows with a null or repeated id stay apart.
 
-    The numbers follow the position in the input files, so two reads of one
-    stored table number its rows alike.
+    The numbers follow the position in the input's partitions. Spark cuts files
+    into partitions by the number of cores it sees, which changes when executors
+    are lost or join, so that number is fixed for the session here (unless it is
+    set already): two reads of one stored table then number its rows alike.
     """
+    spark = df.sparkSession
+    if spark.conf.get(CORES_FOR_SPLITS, None) is None:
+        spark.conf.set(CORES_FOR_SPLITS, spark.sparkContext.defaultParallelism)
     return df.withColumn(name, F.monotonically_increasing_id())
 
 

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from farebox.llm import decontaminate, exact_dedup, html_text, jobs, mixing, ppm, quality, simhash, surrogates, toxicity, warc
+from farebox.llm.common import CORES_FOR_SPLITS, with_row_key
 from farebox.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, `row` string"
@@ -256,3 +257,8 @@ def test_pipeline(spark, docs, data_root):
             assert out.count() == 0 or given is docs
     kept = corpus_pipeline.drop_exact_copies(spark, docs, folder)
     assert sorted(kept.select("doc_id").toPandas()["doc_id"]) == [0, 2, 3, 5, 6, 8, 9, 10, 11, 13]
+
+
+def test_row_numbers_do_not_follow_the_cores_in_use(spark, docs):
+    with_row_key(docs, "n")
+    assert int(spark.conf.get(CORES_FOR_SPLITS)) > 0
