@@ -1,13 +1,15 @@
 """Continuous jobs and the realtime batch ingest: each takes ``(spark, data_dir)``.
 
 Each streaming job reads the archive's landed files as a file stream, runs
-until everything available is processed (``availableNow``) with its
-checkpoint in a fresh run folder below the shared checkpoint root, and
-returns the resulting table.
+until everything available is processed (``availableNow``) and returns the
+resulting table. Its checkpoint and tables go to a fresh folder, or to a
+lasting one if ``spark.farebox.streamDir`` is set, from which it resumes.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from farebox.operators import realtime as R
 from farebox.operators import state as S
 from farebox.plans.eta_jobs import timetable
 from farebox.plans.static_jobs import StaticLoad
-from farebox.session import new_run_dir, session_time_zone
+from farebox.session import new_run_dir, session_time_zone, stream_dir
 from farebox.sources import realtime_feed as RF
 from farebox.sources.archive import open_archive
 from farebox.sources.sinks import write_table
@@ -28,19 +30,22 @@ def landed_files(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def run_poll_cycle(spark: SparkSession, data_dir: str, snapshots_path: str | None = None,
-                   glob: str | None = None, with_eta: bool = True,
-                   out_dir: str | None = None, files_per_batch: int = 1) -> PC.PollCycle:
-    """Stream landed snapshots through the poll cycle; returns the finished cycle."""
+def run_poll_cycle(spark: SparkSession, data_dir: str, job: str = "rt_poll_cycle", kinds: tuple[str, ...] = tuple(PC.STATES),
+                   with_eta: bool = True, out_dir: str | None = None, files_per_batch: int = 256) -> PC.PollCycle:
+    """Stream landed snapshots and entities through the poll cycle; returns the finished cycle.
+
+    ``job`` names the folder of a run without ``out_dir``. A later call with the
+    same folder goes on where this one stopped.
+    """
     a = open_archive(spark, data_dir)
-    out_dir = out_dir or new_run_dir(spark, "rt_poll_cycle")
+    out_dir = out_dir or stream_dir(spark, job, data_dir)
     cycle = PC.PollCycle(
-        spark=spark, out_dir=out_dir, entities=a.rt_entities, sources=a.feed_sources,
+        spark=spark, out_dir=out_dir, sources=a.feed_sources, kinds=kinds,
         timetable=timetable(StaticLoad.of(spark, data_dir)) if with_eta else None,
         session_tz=session_time_zone(spark),
     )
-    stream = PC.snapshot_stream(spark, snapshots_path or landed_files(data_dir, "rt_snapshots"), glob, files_per_batch)
-    PC.run(cycle, stream, f"{out_dir}/_checkpoint")
+    snapshots, entities = ((landed_files(data_dir, name), a.table(name).schema) for name in ("rt_snapshots", "rt_entities"))
+    PC.run(cycle, PC.landing_stream(spark, snapshots, entities, files_per_batch), f"{out_dir}/_checkpoint")
     return cycle
 
 
@@ -49,26 +54,34 @@ def rt_poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_poll_cycle(spark, data_dir).latest("eta")
 
 
+def _streamed_state(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return run_poll_cycle(spark, data_dir, f"{kind}_state_stream", (kind,), with_eta=False).latest(PC.STATES[kind][0])
+
+
 def vehicle_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = run_poll_cycle(spark, data_dir, with_eta=False).latest("vehicle_state")
-    return state.select("authority_id", "entity_id", "vehicle_id", "trip_id", "latitude", "longitude",
-                        "current_status", "timestamp", "last_snapshot_id", "updated_at")
+    """The latest state of every vehicle, kept while snapshots land."""
+    return _streamed_state(spark, data_dir, "vehicle").select(
+        "authority_id", "entity_id", "vehicle_id", "trip_id", "latitude", "longitude",
+        "current_status", "timestamp", "last_snapshot_id", "updated_at")
 
 
 def trip_update_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = run_poll_cycle(spark, data_dir, with_eta=False).latest("trip_state")
-    return state.select("authority_id", "entity_id", "trip_id", "schedule_relationship", "delay", "timestamp",
-                        "last_snapshot_id", "updated_at")
+    """The latest state of every trip update, kept while snapshots land."""
+    return _streamed_state(spark, data_dir, "trip_update").select(
+        "authority_id", "entity_id", "trip_id", "schedule_relationship", "delay", "timestamp",
+        "last_snapshot_id", "updated_at")
 
 
 def alert_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = run_poll_cycle(spark, data_dir, with_eta=False).latest("alert_state")
-    return state.select("authority_id", "entity_id", "cause", "effect", "severity_level", "header_text",
-                        "last_snapshot_id", "updated_at")
+    """The latest state of every alert, kept while snapshots land."""
+    return _streamed_state(spark, data_dir, "alert").select(
+        "authority_id", "entity_id", "cause", "effect", "severity_level", "header_text",
+        "last_snapshot_id", "updated_at")
 
 
 def feed_fetch_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = run_poll_cycle(spark, data_dir, with_eta=False).fetch_log()
+    """One row per landed snapshot, whose entity count grows while its entities land."""
+    log = run_poll_cycle(spark, data_dir, "feed_fetch_log_stream", (), with_eta=False).fetch_log()
     return log.select("snapshot_id", "authority_id", "endpoint", "fetched_at", "feed_timestamp",
                       "entity_count", "status")
 
@@ -76,59 +89,41 @@ def feed_fetch_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 PAYLOAD_DDL = "payload_id bigint, source_id bigint, endpoint string, landed_path string, landed_at timestamp, content binary"
 
 
-def payload_decode_stream(spark: SparkSession, data_dir: str, payloads_path: str | None = None,
-                          glob: str | None = None, out_dir: str | None = None) -> DataFrame:
+def payload_decode_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode raw payloads as they land; decoded entities and summaries go to file sinks."""
-    from pyspark.sql import types as T
-
-    out_dir = out_dir or new_run_dir(spark, "payload_decode_stream")
-    reader = spark.readStream.schema(T._parse_datatype_string(PAYLOAD_DDL)).option("maxFilesPerTrigger", 1)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    decoded = RF.decode_payloads(reader.parquet(payloads_path or landed_files(data_dir, "rt_payloads")))
-    query = (
-        decoded.writeStream.format("parquet")
-        .option("path", f"{out_dir}/decoded")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    stored = spark.read.parquet(f"{out_dir}/decoded")
+    out_dir = out_dir or stream_dir(spark, "payload_decode_stream", data_dir)
+    landed = spark.readStream.schema(PAYLOAD_DDL).parquet(landed_files(data_dir, "rt_payloads"))
+    stored = _append_landed(RF.decode_payloads(landed), f"{out_dir}/decoded", f"{out_dir}/_checkpoint")
     return RF.decode_summary(stored).select("payload_id", "error", "feed_timestamp", "entity_count")
 
 
+def _append_landed(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append everything a stream has available to a Parquet table, each row once, and return the table."""
+    stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+
+
 ROWS_DDL = ("feed_id bigint, archive string, fetched_at timestamp, member string, member_pos int, "
             "row_pos bigint, fields map<string,string>")
 
 
-def static_feed_stream(spark: SparkSession, data_dir: str, rows_path: str | None = None,
-                       glob: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Load static archives as their rows land; each batch re-applies archives in landing order.
+def static_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load static archives as their rows land.
 
-    Rows are appended to a landing log per batch (overwritten on retry); the
-    load then runs over all landed rows, so an archive whose rows span
-    batches is applied whole and in ``fetched_at`` order.
+    The stream only collects rows. Once it has taken in everything available, the
+    archives are applied in the order they were fetched, so none is loaded in
+    part. Every call writes its tables to a new folder below ``tables``; readers of
+    an earlier one are not disturbed. Returns the load report.
     """
-    from pyspark.sql import types as T
-
-    out_dir = out_dir or new_run_dir(spark, "static_feed_stream")
-    a = open_archive(spark, data_dir)
-    reader = spark.readStream.schema(T._parse_datatype_string(ROWS_DDL)).option("maxFilesPerTrigger", 1)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/landed/batch={batch_id}")
-        landed = spark.read.parquet(f"{out_dir}/landed").drop("batch")
-        StaticLoad.from_frames(landed, a.feed_sources).write(f"{out_dir}/tables")
-
-    query = (
-        reader.parquet(rows_path or landed_files(data_dir, "gtfs_feed_rows")).writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/tables/load_report")
+    out_dir = out_dir or stream_dir(spark, "static_feed_stream", data_dir)
+    landed = spark.readStream.schema(ROWS_DDL).parquet(landed_files(data_dir, "gtfs_feed_rows"))
+    rows = _append_landed(landed, f"{out_dir}/landed", f"{out_dir}/_checkpoint")
+    load = StaticLoad.from_frames(rows, open_archive(spark, data_dir).feed_sources)
+    tables = f"{out_dir}/tables/{uuid.uuid4().hex}"
+    load.write(tables)
+    load.release()
+    return spark.read.parquet(f"{tables}/load_report")
 
 
 def ingest_realtime(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

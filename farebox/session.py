@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,5 +57,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a continuous job over ``data_dir`` keeps its progress and tables.
+
+    Below the folder named by ``spark.farebox.streamDir`` the place is always the
+    same, so a later call goes on where the last one stopped. Without that setting
+    every call starts anew in a fresh folder.
+    """
+    root = spark.conf.get("spark.farebox.streamDir", None)
+    if not root:
+        return new_run_dir(spark, job)
+    return f"{root.rstrip('/')}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
