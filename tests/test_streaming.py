@@ -1,40 +1,104 @@
 import os
-import time
+import shutil
+
+import pytest
+from builders import frames, snapshot, trip, utc, vehicle_entity
+from pyspark.sql import functions as F
 
 from farebox.operators import eta_series as ES
+from farebox.operators import realtime as R
+from farebox.operators import state as S
 from farebox.plans import stream_jobs
 from farebox.plans.eta_jobs import timetable
 from farebox.plans.static_jobs import StaticLoad
 from farebox.sources.archive import open_archive
+from farebox.streaming import poll_cycle as PC
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def _land(spark, snapshots, folder, lo, hi, name):
-    part = snapshots.filter(f"landed_at >= timestamp'{lo}' AND landed_at < timestamp'{hi}'")
-    part.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "tmp_" + name))
-    src = [f for f in os.listdir(os.path.join(folder, "tmp_" + name)) if f.endswith(".parquet")][0]
-    os.rename(os.path.join(folder, "tmp_" + name, src), os.path.join(folder, name + ".parquet"))
-    time.sleep(1.1)
+def _land(df, folder):
+    df.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_poll_cycle_restart_matches_batch(spark, tiny, scratch):
+# Snapshots land in order of time, or dealt out so that the second landing fills gaps left by the first.
+@pytest.mark.parametrize("first_landing", ["landed_at < timestamp'2024-03-04 08:00:00'", "snapshot_id % 3 = 0"])
+def test_poll_cycle_resumes_and_matches_batch(spark, tiny, scratch, first_landing):
     a = open_archive(spark, tiny)
-    landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
-    bounds = ["2024-03-04 00:00:00", "2024-03-04 07:00:00", "2024-03-04 08:30:00", "2024-03-05 00:00:00"]
-    _land(spark, a.rt_snapshots, landing, bounds[0], bounds[1], "part0")
-    _land(spark, a.rt_snapshots, landing, bounds[1], bounds[2], "part1")
+    calls = timetable(StaticLoad.of(spark, tiny))
+    snapshots, entities = (os.path.join(scratch, f"{name}.parquet") for name in ("rt_snapshots", "rt_entities"))
     out = os.path.join(scratch, "run")
-    stream_jobs.run_poll_cycle(spark, tiny, snapshots_path=landing, glob="*.parquet", out_dir=out)
-    # A restart after more files landed continues from the checkpoint.
-    _land(spark, a.rt_snapshots, landing, bounds[2], bounds[3], "part2")
-    cycle = stream_jobs.run_poll_cycle(spark, tiny, snapshots_path=landing, glob="*.parquet", out_dir=out)
+    early = a.rt_snapshots.where(first_landing)
+    early_entities = a.rt_entities.join(early, "snapshot_id", "left_semi").select(a.rt_entities.columns)
+    # some entities land after their snapshot and some before it
+    _land(early, snapshots)
+    _land(early_entities.where("entity_pos % 5 != 1"), entities)
+    _land(a.rt_entities.join(early, "snapshot_id", "left_anti").where("entity_pos % 7 = 2").select(a.rt_entities.columns), entities)
+
+    def run():
+        cycle = PC.PollCycle(spark=spark, out_dir=out, sources=a.feed_sources, timetable=calls, session_tz="UTC")
+        stream = PC.landing_stream(spark, (snapshots, a.rt_snapshots.schema), (entities, a.rt_entities.schema), files_per_batch=10)
+        PC.run(cycle, stream, os.path.join(out, "_checkpoint"))
+        return cycle
 
-    expect = ES.refresh_series(a.rt_snapshots, a.rt_entities, timetable(StaticLoad.of(spark, tiny)), "UTC")
+    run()
+    _land(a.rt_snapshots.join(early, "snapshot_id", "left_anti").select(a.rt_snapshots.columns), snapshots)
+    _land(early_entities.where("entity_pos % 5 = 1"), entities)
+    _land(a.rt_entities.join(early, "snapshot_id", "left_anti").where("entity_pos % 7 != 2").select(a.rt_entities.columns), entities)
+    cycle = run()
+
+    assert len(PC.committed_batches(spark, cycle.state_dir)) == 2
+    expect = ES.refresh_series(a.rt_snapshots, a.rt_entities, calls, "UTC")
     assert _rows(cycle.latest("eta")) == _rows(expect)
-    log = cycle.fetch_log()
-    assert log.count() == a.rt_snapshots.count() == log.select("snapshot_id").distinct().count()
-    assert log.filter("status = 0").count() == a.rt_snapshots.filter("header IS NULL").count()
+    log = R.entity_log(a.rt_snapshots, a.rt_entities)
+    assert _rows(cycle.latest("stop_time_updates")) == _rows(S.stop_time_updates_current(S.trip_update_state(log)))
+    counts = a.rt_entities.groupBy("snapshot_id").agg(F.count_distinct("entity_pos").alias("n"))
+    logged = cycle.fetch_log().join(counts, "snapshot_id", "left")
+    assert logged.count() == a.rt_snapshots.count()
+    assert logged.where("status = 1 AND entity_count != coalesce(n, 0)").isEmpty()
+
+
+def _batch(snapshots, entities):
+    return snapshots.select(F.struct("*").alias("snapshot"), F.lit(None).cast(entities.schema).alias("entity")).unionByName(
+        entities.select(F.lit(None).cast(snapshots.schema).alias("snapshot"), F.struct("*").alias("entity")))
+
+
+def test_failing_authority_keeps_its_state_and_catches_up(spark, scratch, monkeypatch):
+    sources = spark.createDataFrame([], "source_id long, endpoints array<struct<endpoint:string,format:string,entity:string>>")
+    cycle = PC.PollCycle(spark=spark, out_dir=scratch, sources=sources, timetable=None, session_tz="UTC", kinds=("vehicle",), keep_states=2)
+
+    def poll(n):  # three authorities, one vehicle each, seen at latitude n
+        ids = [10 * n + source for source in (1, 2, 3)]
+        return _batch(*frames(spark, [snapshot(i, i % 10, "vehiclepositions", utc(2024, 1, 15, 8, n)) for i in ids],
+                              [vehicle_entity(i, 0, "v", trip("T1"), lat=float(n), lon=1.0) for i in ids]))
+
+    def latitudes():
+        return {r.authority_id: int(r.latitude) for r in cycle.latest("vehicle_positions").collect()}
+
+    name, build, merge, views = PC.STATES["vehicle"]
+
+    def broken(log):
+        return build(log.withColumn("entity_id", F.when(F.col("authority_id") == 2, F.raise_error(F.lit("broken"))).otherwise(F.col("entity_id"))))
+
+    cycle.process(poll(1), 0)
+    assert latitudes() == {1: 1, 2: 1, 3: 1}
+    with monkeypatch.context() as patch:
+        patch.setitem(PC.STATES, "vehicle", (name, broken, merge, views))
+        cycle.process(poll(2), 1)
+        assert latitudes() == {1: 2, 2: 1, 3: 2}
+    # nothing new lands, yet the authority is brought up to date
+    cycle.process(poll(3).where("snapshot.source_id = 1 OR entity.snapshot_id = 31"), 2)
+    assert latitudes() == {1: 3, 2: 2, 3: 2}
+    assert PC.committed_batches(spark, cycle.state_dir) == [1, 2]
+
+
+def test_static_stream_applies_archives_whole(spark, tiny, scratch):
+    rows = open_archive(spark, tiny).gtfs_feed_rows
+    shutil.copy(os.path.join(tiny, "feed_sources.parquet"), scratch)
+    landing, out = os.path.join(scratch, "gtfs_feed_rows.parquet"), os.path.join(scratch, "run")
+    _land(rows.where("row_pos % 2 = 0"), landing)
+    stream_jobs.static_feed_stream(spark, scratch, out_dir=out)
+    _land(rows.where("row_pos % 2 = 1"), landing)
+    assert _rows(stream_jobs.static_feed_stream(spark, scratch, out_dir=out)) == _rows(StaticLoad.of(spark, tiny).load_report())
