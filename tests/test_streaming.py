@@ -23,9 +23,10 @@ def _land(df, folder):
     df.coalesce(1).write.mode("append").parquet(folder)
 
 
-# Snapshots land in order of time, or dealt out so that the second landing fills gaps left by the first.
-@pytest.mark.parametrize("first_landing", ["landed_at < timestamp'2024-03-04 08:00:00'", "snapshot_id % 3 = 0"])
-def test_poll_cycle_resumes_and_matches_batch(spark, tiny, scratch, first_landing):
+# Files land in order of time, or the second landing fills gaps left by the first, in snapshots and in their entities.
+@pytest.mark.parametrize("first_landing, late_entities", [
+    ("landed_at < timestamp'2024-03-04 08:00:00'", "false"), ("snapshot_id % 3 = 0", "entity_pos % 5 = 1")], ids=["in_order", "late"])
+def test_poll_cycle_resumes_and_matches_batch(spark, tiny, scratch, first_landing, late_entities):
     a = open_archive(spark, tiny)
     calls = timetable(StaticLoad.of(spark, tiny))
     snapshots, entities = (os.path.join(scratch, f"{name}.parquet") for name in ("rt_snapshots", "rt_entities"))
@@ -45,7 +46,7 @@ def test_poll_cycle_resumes_and_matches_batch(spark, tiny, scratch, first_landin
 
     run()
     _land(a.rt_snapshots.join(early, "snapshot_id", "left_anti").select(a.rt_snapshots.columns), snapshots)
-    _land(early_entities.where("entity_pos % 5 = 1"), entities)
+    _land(early_entities.where(late_entities), entities)
     _land(a.rt_entities.join(early, "snapshot_id", "left_anti").where("entity_pos % 7 != 2").select(a.rt_entities.columns), entities)
     cycle = run()
 
