@@ -1,27 +1,24 @@
 """Language-model scores by prediction by partial matching (PPM) over bytes.
 
-The model is a trie of byte contexts. A byte of a word is predicted from all bytes
-of the word before it; if that context has not been followed by this byte in
-training, the model pays for an escape, rules out the bytes that the context does
-know, and tries the last four bytes, three, two, one, none, and at last all bytes alike.
-Contexts start at the word, so a word has one code length wherever it stands: it is
-worked out once per distinct word and added up over the documents.
-
-Within a document the model adapts: the word that last followed the same word is
-tried first, at a probability that the document's own hits and misses set.
-
-The trie is never held in one place. The distinct words are dealt to shards in
-sorted order, which keeps words with a common beginning together. Only contexts that
-reach over a shard's edge have their counts added up across shards, and they are
-the beginnings of the words at the edges.
+Every byte of a text is predicted from the bytes before it, across white space, by
+contexts of 24 bytes down to none. A context gives the bytes that followed it in
+training a share by their counts, and the next shorter one the rest, so the
+probabilities of all bytes add up to one. Where a training text is scored, the
+byte in question is left out of the counts; otherwise long contexts would only
+recognise the text itself.
+
+Within a document the model adapts: the byte that last followed the same eight bytes
+is expected again, at a probability that the document's own hits and misses set.
+
+The counts are never held in one place. Texts are dealt to blocks. A block asks for
+each of its distinct pairs of context and byte once, and the pairs are dealt to shards
+by their context, so a shard knows all that followed it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,20 +27,29 @@ from pyspark.sql import functions as F
 
 from farebox.llm.common import saved, training_part, with_row_key
 
-#: Longest context within a word; later bytes of longer words are predicted from four bytes.
-DEPTH = 24
-SHARD_WORDS = 200_000
+#: Lengths of the contexts in bytes. Up to seven bytes are compared as they are, longer ones by a 56-bit hash.
+LENGTHS = (0, 1, 2, 3, 4, 6, 12, 24)
+DEPTH = LENGTHS[-1]
+#: Bytes of text in a block, and for how many bytes of all texts there is a shard per length.
+BLOCK_BYTES, SHARD_BYTES = 4_000_000, 16_000_000
 #: So many of the most frequent words are sent to every task; rarer ones are looked up by a join.
 FREQUENT_WORDS = 150_000
-SUM_BUCKETS, KIND_BUCKETS = 56, 16
-#: Lengths of the shorter contexts. Those above two bytes share 65,536 slots by a hash, so their counts have a fixed size.
-SHORT = (4, 3, 2)
+#: Stands around texts; UTF-8 never uses this byte.
+END = b"\xff"
+#: Length of the contexts that are looked for within a document.
+REPEATED = 8
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """Only A-Z are lower-cased."""
+    return (text or "").encode().lower().split()
 
 
 def count_words(docs: DataFrame, held_out_parts: int = 10) -> DataFrame:
     """``word`` and ``n``, its count in the training part (0 if it only stands elsewhere).
 
-    Only A-Z are lower-cased. Every text ends in the empty word.
+    Every text ends in the empty word.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -56,7 +62,7 @@ def count_words(docs: DataFrame, held_out_parts: int = 10) -> DataFrame:
 
         for b in batches:
             for text, learn in zip(b["text"], b["learn"]):
-                words = (text or "").encode().lower().split()
+                words = words_of(text)
                 words.append(b"")
                 seen[int(learn)].update(words)
             if len(seen[0]) + len(seen[1]) > 1_000_000:
@@ -67,247 +73,159 @@ def count_words(docs: DataFrame, held_out_parts: int = 10) -> DataFrame:
     return rows.mapInPandas(scan, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Contexts(NamedTuple):
-    """What the shards need of the whole trie; its size depends on their number, not on the words'."""
-
-    edges: dict[bytes, np.ndarray]  # counts of the bytes after each context that reaches over a shard's edge
-    begins: np.ndarray  # where the bytes of each short context begin in the next two
-    bytes_after: np.ndarray
-    counts_after: np.ndarray
-    escapes: np.ndarray  # escape probability by bucketed count and number of kinds of following bytes
-
-
-def _slots(flat: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """The slot of the ``size`` bytes before each place; contexts of different sizes have slots of their own."""
-    context = sum(flat[at - k].astype(np.uint32) << np.uint32(8 * k - 8) for k in range(1, size + 1))
-    slot = context if size == 2 else context * np.uint32(2654435761) >> np.uint32(16)
-    return slot.astype(np.int64) + SHORT.index(size) * 65536
-
-
-def _sum_bucket(n: np.ndarray) -> np.ndarray:
-    """Counts up to 16 apart, then six buckets per tenfold."""
-    return np.where(n <= 16, n, np.minimum(17 + np.log10(np.maximum(n, 16) / 16) * 6, SUM_BUCKETS - 1)).astype(int)
-
-
-def _kind_bucket(n: np.ndarray) -> np.ndarray:
-    """Numbers of following bytes up to 8 apart, then two buckets per doubling."""
-    return np.where(n <= 8, n, np.minimum(9 + np.log2(np.maximum(n, 8) / 8) * 2, KIND_BUCKETS - 1)).astype(int)
-
-
-def _left_out(total: np.ndarray, kinds: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Occurrences by bucket that would (first) and would not have been escapes, had each been left out of its context.
-
-    A byte seen once in a context of several would be new to what is left of it.
+class Block:
+    """Texts in a row, each with its end, and what stands before each of their bytes."""
+
+    def __init__(self, texts: list[str | None]):
+        plain = [b" ".join(words_of(t)) for t in texts]
+        self.flat = np.frombuffer(END * DEPTH + (END * DEPTH).join(plain) + END, np.uint8)
+        self.sizes = np.array([len(t) + 1 for t in plain])
+        self.starts = np.cumsum(self.sizes) - self.sizes  # among the predicted bytes
+        self.at = np.arange(self.sizes.sum()) + np.repeat(DEPTH + np.arange(len(plain)) * (DEPTH - 1), self.sizes)
+        self.byte = self.flat[self.at].astype(np.uint64)
+        self.eight = np.zeros(len(self.flat), np.uint64)  # the eight bytes before each place, the nearest one lowest
+        for k in range(1, 9):
+            self.eight[k:] |= self.flat[:-k].astype(np.uint64) << np.uint64(8 * k - 8)
+
+    def contexts(self, length: int) -> np.ndarray:
+        """The ``length`` bytes before each predicted byte, mixed, in the upper 56 bits."""
+        mixed = np.zeros(len(self.at), np.uint64)
+        for far in range((length - 1) // 8 * 8, -1, -8) if length else ():
+            part = self.eight[self.at - far]
+            if length - far < 8:
+                part &= np.uint64((1 << 8 * (length - far)) - 1)
+            mixed = part if length < 8 else ((mixed ^ mixed >> np.uint64(29)) * _ODD ^ part) * _ODD
+        if length > 7:
+            mixed ^= mixed >> np.uint64(32)
+        return mixed * _ODD << np.uint64(8)  # different contexts of up to seven bytes stay different
+
+    def pairs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of context and byte in the order of their contexts, how often each stands here, and the places in that order.
+
+        Places are sorted by as much of the context as fits beside their number, so a pair may, rarely, be listed twice.
+        """
+        context, room = self.contexts(length), len(self.at).bit_length()
+        places = context >> np.uint64(8 + room) << np.uint64(8 + room) | self.byte << np.uint64(room) | np.arange(len(self.at), dtype=np.uint64)
+        places.sort()
+        order = (places & np.uint64((1 << room) - 1)).astype(np.int64)
+        pair = (context | self.byte)[order]
+        first = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
+        return pair[first], np.diff(first, append=len(pair)), order
+
+
+def packed(pairs: np.ndarray) -> bytes:
+    """Differences of sorted numbers, first bytes first, which leaves long runs of zeros to compress."""
+    return np.diff(pairs, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def shares(asked: list[np.ndarray], counts: list[np.ndarray | None]) -> Iterator[np.ndarray]:
+    """For each block's pairs: the byte's own share after its context, and the share left to shorter contexts.
+
+    ``counts`` is None for blocks that are not learned from. Half an occurrence of each
+    different byte is left to the shorter contexts.
     """
-    use = (seen > 0) & (total > 1)
-    both = []
-    for new in (1, 0):
-        rows = use & ((seen == 1) == bool(new))
-        cell = _sum_bucket(total[rows] - 1) * KIND_BUCKETS + _kind_bucket(kinds[rows] - new)
-        both.append(np.bincount(cell, seen[rows], minlength=SUM_BUCKETS * KIND_BUCKETS))
-    return both[0], both[1]
-
-
-class Shard:
-    """Sorted distinct words with their counts, walked byte by byte."""
-
-    def __init__(self, words: list[bytes], counts: np.ndarray):
-        self.words, self.counts = words, counts.astype(np.int64)
-        self.sizes = np.array([len(w) for w in words])
-        self.head = np.array([w[: DEPTH + 1] for w in words], dtype=f"S{DEPTH + 1}").view(np.uint8).reshape(len(words), DEPTH + 1)
-        # all bytes in a row, four zeros before each word and one after it
-        self.flat = np.frombuffer(b"\0" * 4 + (b"\0" * 5).join(words) + b"\0", np.uint8)
-        self.starts = np.cumsum(self.sizes + 5) - self.sizes - 1
-
-    def levels(self, edges: dict[bytes, np.ndarray] | None = None) -> Iterator[tuple]:
-        """Per depth: the words that have a byte there, and for each its context, with counts of the bytes that follow it."""
-        begin = np.zeros(len(self.words), bool)
-        begin[0] = True
-        for d in range(DEPTH):
-            symbol = self.head[:, d]
-            deeper = begin.copy()
-            deeper[1:] |= symbol[1:] != symbol[:-1]
-            context, branch = np.cumsum(begin) - 1, np.cumsum(deeper) - 1
-            at = np.flatnonzero(deeper)
-            seen, owner, byte = np.add.reduceat(self.counts, at), context[at], symbol[at]
-            total = np.bincount(owner, seen, minlength=context[-1] + 1).astype(np.int64)
-            kinds = np.bincount(owner, seen > 0, minlength=context[-1] + 1).astype(np.int64)
-            split = {}
-            for i, word in ((0, self.words[0]), (int(context[-1]), self.words[-1])):
-                if edges is not None and len(word) >= d and (whole := edges.get(word[:d])) is not None:
-                    mine = owner == i
-                    seen[mine] = whole[byte[mine]]
-                    total[i], kinds[i], split[i] = whole.sum(), np.count_nonzero(whole), whole
-            yield d, np.flatnonzero(self.sizes >= d), symbol, context, branch, seen, owner, byte, total, kinds, split
-            begin = deeper
-
-    def statistics(self, edges: set[bytes]) -> pd.DataFrame:
-        """Rows (kind, context, code, n): counts at the shard's edges (0), escapes and others by bucket (1, 2), and after short contexts (3)."""
-        out = []
-        for d, _, _, context, _, seen, owner, byte, total, kinds, _ in self.levels():
-            inside = np.ones(len(total), bool)
-            for i, word in {0: self.words[0], int(context[-1]): self.words[-1]}.items():
-                if len(word) >= d and word[:d] in edges:
-                    inside[i] = False
-                    mine = (owner == i) & (seen > 0)
-                    out.append(pd.DataFrame({"kind": 0, "context": [word[:d]] * int(mine.sum()), "code": byte[mine].astype(np.int64), "n": seen[mine]}))
-            own = inside[owner]
-            for kind, n in enumerate(_left_out(total[owner[own]], kinds[owner[own]], seen[own]), 1):
-                code = np.flatnonzero(n)
-                out.append(pd.DataFrame({"kind": kind, "context": b"", "code": code, "n": n[code].astype(np.int64)}))
-        known = np.flatnonzero(self.counts)
-        where = np.concatenate([np.empty(0, np.int64), *(np.arange(self.starts[i], self.starts[i] + self.sizes[i] + 1) for i in known)])
-        weight = np.repeat(self.counts[known], self.sizes[known] + 1)
-        for size in SHORT:
-            code, at = np.unique(_slots(self.flat, where, size) << 8 | self.flat[where], return_inverse=True)
-            out.append(pd.DataFrame({"kind": 3, "context": b"", "code": code, "n": np.bincount(at, weight).astype(np.int64)}))
-        return pd.concat(out, ignore_index=True)
-
-    def code_lengths(self, model: Contexts) -> np.ndarray:
-        """log10 of each word's probability."""
-        result = np.zeros(len(self.words))
-        def after(slots: np.ndarray) -> np.ndarray:
-            """Counts of all 256 bytes after each short context."""
-            out, size = np.zeros((len(slots), 256), np.float32), model.begins[slots + 1] - model.begins[slots]
-            row = np.repeat(np.arange(len(slots)), size)
-            at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(model.begins[slots], size)
-            out[row, model.bytes_after[at]] = model.counts_after[at]
-            return out
-
-        two = SHORT.index(2) * 65536
-        last = np.zeros((256, 256), np.float32)  # after one byte: the sum over the byte before it
-        np.add.at(last, (np.repeat(np.arange(65536) & 255, np.diff(model.begins[two : two + 65537])), model.bytes_after[model.begins[two] : model.begins[two + 65536]]),
-                  model.counts_after[model.begins[two] : model.begins[two + 65536]])
-
-        def shorter(words: np.ndarray, places: np.ndarray, barred: np.ndarray | None) -> None:
-            """Predict single bytes from four, three, two, one and no bytes before them; ``barred`` marks the bytes ruled out."""
-            for i in range(0, len(words), 8192):
-                w, at = words[i : i + 8192], places[i : i + 8192]
-                byte = self.flat[at]
-                out = np.zeros((len(w), 256), bool) if barred is None else barred[i : i + 8192].copy()
-                open_, bits = np.ones(len(w), bool), np.zeros(len(w))
-                for size in (*SHORT, 1, 0):
-                    counts = after(_slots(self.flat, at, size)) if size > 1 else last[self.flat[at - 1]] if size else last.sum(0)
-                    left = np.where(out, 0, counts)
-                    total, kinds = left.sum(1), (left > 0).sum(1)
-                    own = left[np.arange(len(w)), byte]
-                    hit, miss = open_ & (own > 0), open_ & (own == 0) & (total > 0)
-                    bits[hit] += np.log10(own[hit] / (total + kinds)[hit])
-                    bits[miss] += np.log10(kinds[miss] / (total + kinds)[miss])
-                    open_ &= ~hit
-                    out |= left > 0
-                bits[open_] -= np.log10(np.maximum(256 - out[open_].sum(1), 1))
-                np.add.at(result, w, bits)
-
-        for d, words, symbol, context, branch, seen, owner, byte, total, kinds, split in self.levels(model.edges):
-            ctx, n = context[words], seen[branch[words]]
-            known = total[ctx] > 0
-            escape = model.escapes[_sum_bucket(total[ctx]), _kind_bucket(kinds[ctx])]
-            hit, miss = known & (n > 0), known & (n == 0)
-            result[words[hit]] += np.log10((1 - escape[hit]) * n[hit] / total[ctx[hit]])
-            result[words[miss]] += np.log10(escape[miss])
-            if miss.any():
-                for i in range(0, int(miss.sum()), 65536):  # a row of 256 flags per escape
-                    own = words[miss][i : i + 65536]
-                    asked, back = np.unique(context[own], return_inverse=True)
-                    place = np.full(len(total), -1)
-                    place[asked] = np.arange(len(asked))
-                    flags = np.zeros((len(asked), 256), bool)
-                    rows = (place[owner] >= 0) & (seen > 0)
-                    flags[place[owner[rows]], byte[rows]] = True
-                    for c, whole in split.items():
-                        if place[c] >= 0:
-                            flags[place[c]] = whole > 0
-                    shorter(own, self.starts[own] + d, flags[back])
-            new = words[~known]
-            shorter(new, self.starts[new] + d, None)
-        long = np.flatnonzero(self.sizes >= DEPTH)
-        for w in long:
-            places = np.arange(self.starts[w] + DEPTH, self.starts[w] + self.sizes[w] + 1)
-            shorter(np.full(len(places), w), places, None)
-        return result
-
-
-def _ordered(group: pd.DataFrame) -> tuple[pd.DataFrame, Shard]:
-    group = group.sort_values("word", ignore_index=True)
-    return group, Shard(list(group["word"]), group["n"].to_numpy())
-
-
-def word_scores(counts: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """``word``, ``n`` and ``score``, the log10 probability of each word under the trie of all counted words."""
-    spark = counts.sparkSession
-    shards = max(1, -(-counts.count() // shard_words))
-    # up to 50 sampled words per shard show where to cut the sorted words
-    sample = sorted(bytes(r.word) for r in counts.orderBy(F.xxhash64("word")).limit(50 * shards).select("word").collect()) if shards > 1 else []
-    cuts = sorted({sample[i * len(sample) // shards] for i in range(1, shards)} - {b""}) if sample else []
-    edges = {w[:d] for w in cuts for d in range(min(len(w), DEPTH - 1) + 1)}
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield b.assign(shard=[bisect_right(cuts, w) for w in b["word"]])
-
-    dealt = counts.mapInPandas(deal, "word binary, n long, shard int")
-    rows = (dealt.groupBy("shard").applyInPandas(lambda g: _ordered(g)[1].statistics(edges), "kind int, context binary, code long, n long")
-            .groupBy("kind", "context", "code").agg(F.sum("n").alias("n")).toPandas())
-    wide: dict[bytes, np.ndarray] = {}
-    for context, code, n in rows.loc[rows.kind == 0, ["context", "code", "n"]].itertuples(index=False):
-        wide.setdefault(bytes(context), np.zeros(256, np.int64))[code] = n
-    new, stay = (np.bincount(r["code"], r["n"], minlength=SUM_BUCKETS * KIND_BUCKETS) for r in (rows[rows.kind == 1], rows[rows.kind == 2]))
-    for seen in wide.values():
-        more = _left_out(np.full(256, seen.sum()), np.full(256, np.count_nonzero(seen)), seen)
-        new, stay = new + more[0], stay + more[1]
-    escapes = ((new + 0.1) / (stay + new + 1)).reshape(SUM_BUCKETS, KIND_BUCKETS)
-    after = rows[rows.kind == 3].sort_values("code")
-    begins = np.searchsorted(after["code"], np.arange(len(SHORT) * 65536 + 1) << 8)
-    model = spark.sparkContext.broadcast(Contexts(wide, begins, (after["code"] & 255).to_numpy(np.uint8), after["n"].to_numpy(np.float32), escapes))
-
-    def measure(group: pd.DataFrame) -> pd.DataFrame:
-        group, shard = _ordered(group)
-        return group[["word", "n"]].assign(score=shard.code_lengths(model.value))
-
-    return dealt.groupBy("shard").applyInPandas(measure, "word binary, n long, score double")
+    known = np.concatenate(asked)
+    known.sort()
+    known = known[np.concatenate(([True], known[1:] != known[:-1]))]
+    seen = np.zeros(len(known), np.int64)
+    for pairs, n in zip(asked, counts):
+        if n is not None:
+            np.add.at(seen, np.searchsorted(known, pairs), n)
+    context = known >> np.uint64(8)
+    first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
+    size = np.diff(first, append=len(known))
+    total, kinds = (np.repeat(np.add.reduceat(x, first), size) for x in (seen, (seen > 0).astype(np.int64)))
+    for learned in (False, True):  # in a block that is learned from, each occurrence is left out of its own prediction
+        n, all_, different = seen - learned, total - learned, kinds - (learned & (seen == 1))
+        some = np.maximum(all_, 1)
+        both = np.stack([np.where(n > 0, (n - 0.5) / some, 0), np.where(all_ > 0, different / (2 * some), 1)], 1).astype(np.float32)
+        for i, (pairs, own) in enumerate(zip(asked, counts)):
+            if (own is not None) == learned:
+                yield i, both[np.searchsorted(known, pairs)]
 
 
 #: Chance that the adaptive prediction is right before a document has shown it, by how many were right just before (0, 1, more).
-FIRST_CHANCE = (0.02, 0.3, 0.9)
+FIRST_CHANCE = (0.3, 0.5, 0.9)
 
 
-def repeated(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Predict each word of a document by what last followed the word before it.
+def repeated(before: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Predict each byte of a document by what last followed the same context.
 
-    Returns the places where that is right, the words ruled out where it is wrong
-    (-1: none), and the log10 cost of saying which is the case.
+    Returns the places with such a prediction, whether it is right, and the
+    probability it is given, which rests on the places before.
     """
-    before = np.concatenate(([-2], tokens[:-1]))
     order = np.argsort(before, kind="stable")
-    guess = np.full(len(tokens), -1)
     same = before[order[1:]] == before[order[:-1]]
-    guess[order[1:][same]] = tokens[order[:-1][same]]
+    guess = np.full(len(byte), -1)
+    guess[order[1:][same]] = byte[order[:-1][same]]
     asked = np.flatnonzero(guess >= 0)
-    right = guess[asked] == tokens[asked]
+    right = guess[asked] == byte[asked]
     one, two = (np.concatenate((np.zeros(k, bool), right[:-k])) if len(right) > k else np.zeros(len(right), bool) for k in (1, 2))
     state = np.where(one & two, 2, one.astype(int))
-    cost = 0.0
+    p = np.zeros(len(right))
     for s, chance in enumerate(FIRST_CHANCE):
         own = right[state == s]
-        p = (np.cumsum(own) - own + 2 * chance) / (np.arange(len(own)) + 2)
-        cost += np.log10(np.where(own, p, 1 - p)).sum()
-    hit = np.zeros(len(tokens), bool)
-    hit[asked[right]] = True
-    return hit, np.where(hit, -1, guess), float(cost)
+        p[state == s] = (np.cumsum(own) - own + 2 * chance) / (np.arange(len(own)) + 2)
+    return asked, right, p
+
+
+def byte_scores(rows: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``row`` and ``score``, the log10 probability of each text, for ``rows`` of ``row``, ``text`` and ``learn``."""
+    size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    blocks, shard_bits = size // block_bytes + 1, min((size // shard_bytes).bit_length(), 24)
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)) * 2 + F.col("learn").cast("long"))
+
+    def ask(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("row")
+        block, out = Block(list(group["text"])), []
+        for length in LENGTHS:
+            pairs, n, _ = block.pairs(length)
+            shard = (pairs >> np.uint64(8) >> np.uint64(56 - shard_bits)).astype(np.int64)
+            cuts = [0, *np.flatnonzero(np.diff(shard)) + 1, len(pairs)]
+            out += [(length, int(shard[i]), int(group["block"].iloc[0]), packed(pairs[i:j]), n[i:j].astype(np.uint32).tobytes() if group["learn"].iloc[0] else None)
+                    for i, j in zip(cuts, cuts[1:])]
+        return pd.DataFrame(out, columns=["length", "shard", "block", "pairs", "n"])
+
+    def answer(group: pd.DataFrame) -> pd.DataFrame:
+        counts = [None if n is None else np.frombuffer(n, np.uint32) for n in group["n"]]
+        found = dict(shares([unpacked(p) for p in group["pairs"]], counts))
+        return group[["length", "shard", "block"]].assign(shares=[found[i].T.tobytes() for i in range(len(group))])
+
+    def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("row")
+        block, answers = Block(list(group["text"])), answers.sort_values(["length", "shard"])
+        p = np.full(len(block.at), 1 / 256)
+        for length in LENGTHS:
+            _, n, order = block.pairs(length)
+            own, rest = np.concatenate([np.frombuffer(s, np.float32).reshape(2, -1) for s in answers.loc[answers["length"] == length, "shares"]], 1)
+            p[order] = np.repeat(own, n) + np.repeat(rest, n) * p[order]
+        before = block.contexts(REPEATED)
+        for i, j in zip(block.starts, block.starts + block.sizes):
+            at, right, chance = repeated(before[i:j], block.byte[i:j])
+            p[i + at] = chance * right + (1 - chance) * p[i + at]
+        return pd.DataFrame({"row": group["row"], "score": np.add.reduceat(np.log10(p), block.starts)})
+
+    answers = (dealt.groupBy("block").applyInPandas(ask, "length int, shard int, block long, pairs binary, n binary")
+               .groupBy("length", "shard").applyInPandas(answer, "length int, shard int, block long, shares binary"))
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "row long, score double")
 
 
 def score_documents(docs: DataFrame, held_out_parts: int = 10, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Score every text under a PPM model, and under single words as a baseline.
 
     Both learn from the documents whose crc32(doc_id) modulo ``held_out_parts`` is
-    not 0; a null id counts as held out. Returns one row per input row: ``doc_id``,
-    ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (those seen in
-    training), ``train_tokens``, ``base_score`` and ``score`` (log10 probabilities).
-    Null and empty texts are just an end. An empty table gives an empty result.
+    not 0; a null id counts as held out. Words are lower-cased (A-Z only) and one
+    space apart. Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``
+    (words and the end), ``n_known`` (those seen in training), ``train_tokens``,
+    ``base_score`` and ``score`` (log10 probabilities). Null and empty texts are just
+    an end. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    words = saved(word_scores(saved(count_words(docs, held_out_parts), "word_counts")), "word_scores")
+    words = saved(count_words(docs, held_out_parts), "word_counts")
     totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
     tokens, kinds = totals.tokens or 0, totals.kinds or 0
     base = lambda n: F.log10((n + 0.1) / (tokens + 0.1 * (kinds + 1)))
@@ -319,39 +237,37 @@ def score_documents(docs: DataFrame, held_out_parts: int = 10, frequent: int = F
             break
         least = r["n"]
     top = words.where(F.col("n") >= (least or 1 << 62)).withColumn("base", base(F.col("n"))).toPandas()
-    table = spark.sparkContext.broadcast((list(top["word"]), top["base"].to_numpy(), top["score"].to_numpy()))
+    table = spark.sparkContext.broadcast((list(top["word"]), top["base"].to_numpy()))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, base_of, score_of = table.value
+        common, base_of = table.value
         place = {bytes(w): i for i, w in enumerate(common)}
-        get, size = place.get, len(place)
+        get = place.get
         for b in batches:
             rare, done = [], []
             for row, doc, text in zip(b["row"], b["doc_id"], b["text"]):
-                found = (text or "").encode().lower().split()
+                found = words_of(text)
                 found.append(b"")
-                own: dict[bytes, int] = {}
-                at = np.fromiter((i if (i := get(w)) is not None else size + own.setdefault(w, len(own)) for w in found), dtype=np.int64, count=len(found))
-                hit, barred, cost = repeated(at)
-                known, coded, barred = at[at < size], at[(at < size) & ~hit], barred[(barred >= 0) & (barred < size)]
-                done.append((row, doc, len(found), len(known), base_of[known].sum(), score_of[coded].sum() + cost - np.log10(1 - 10 ** score_of[barred]).sum()))
-                times, missed = (np.bincount(at[x] - size, minlength=len(own)) for x in (at >= size, (at >= size) & ~hit))
-                rare += zip([row] * len(own), own, times.tolist(), missed.tolist())
-            sums = pd.DataFrame(done, columns=["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+                known = [i for w in found if (i := get(w)) is not None]
+                done.append((row, doc, len(found), len(known), base_of[known].sum()))
+                if len(known) < len(found):
+                    rare += [(row, w, n) for w, n in Counter(w for w in found if w not in place).items()]
+            sums = pd.DataFrame(done, columns=["row", "doc_id", "n_tokens", "n_known", "base_score"])
             # no word holds a space, so this key only keeps the rows of finished sums apart in the join
-            sums["word"], sums["times"], sums["coded"] = [b" %d" % r for r in sums["row"]], 0, 0
+            sums["word"], sums["times"] = [b" %d" % r for r in sums["row"]], 0
             yield sums
             for i in range(0, len(rare), 100_000):
-                yield pd.DataFrame(rare[i : i + 100_000], columns=["row", "word", "times", "coded"]).assign(doc_id=None, n_tokens=0, n_known=0, base_score=0.0, score=0.0)
+                yield pd.DataFrame(rare[i : i + 100_000], columns=["row", "word", "times"]).assign(doc_id=None, n_tokens=0, n_known=0, base_score=0.0)
 
     keyed = with_row_key(docs.select("doc_id", "text"), "row")
-    parts = keyed.mapInPandas(scan, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, word binary, times int, coded int, n_tokens int, n_known int, base_score double, score double")
-    looked_up = parts.join(words.select("word", "n", F.col("score").alias("own")), "word", "left")
+    parts = keyed.mapInPandas(scan, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, word binary, times int, n_tokens int, n_known int, base_score double")
     times = F.col("times")
-    sums = looked_up.groupBy("row").agg(
+    looked_up = parts.join(words, "word", "left").select(
+        "row", "doc_id", "n_tokens", (F.col("n_known") + F.when(F.col("n") > 0, times).otherwise(0)).alias("n_known"),
+        (F.col("base_score") + F.when(times > 0, times * base(F.coalesce("n", F.lit(0)))).otherwise(0.0)).alias("base_score"))
+    scores = byte_scores(keyed.select("row", "text", training_part(F.col("doc_id"), held_out_parts).alias("learn")))
+    sums = looked_up.unionByName(scores, allowMissingColumns=True).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),  # only the row of finished sums carries it
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("n") > 0, times).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + F.when(times > 0, times * base(F.coalesce("n", F.lit(0)))).otherwise(0.0)).alias("base_score"),
-        F.sum(F.col("score") + F.when(F.col("coded") > 0, F.col("coded") * F.col("own")).otherwise(0.0)).alias("score"))
+        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
     return sums.select("doc_id", (~training_part(F.col("doc_id"), held_out_parts)).alias("held_out"), "n_tokens", "n_known",
                        F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

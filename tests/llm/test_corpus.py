@@ -154,14 +154,26 @@ def test_language_model(spark, docs):
         assert out[i].score < 0
 
 
-def test_word_probabilities_do_not_exceed_one(spark):
-    """Every one- and two-letter word over a small alphabet is scored; shards must not change a word's score."""
-    words = [bytes(x) for k in (0, 1, 2) for x in itertools.product(b"abcd", repeat=k)]
-    counts = spark.createDataFrame([(bytearray(w), len(w) * (i % 5)) for i, w in enumerate(words)], "word binary, n long")
-    one = {bytes(r.word): r.score for r in ppm.word_scores(counts).collect()}
-    many = {bytes(r.word): r.score for r in ppm.word_scores(counts, shard_words=4).collect()}
-    assert sum(10**x for x in one.values()) <= 1 + 1e-6
-    assert all(many[w] == pytest.approx(one[w], abs=1e-5) for w in words)
+def test_text_probabilities_do_not_exceed_one(spark):
+    """Every text of up to two letters over a small alphabet is scored; blocks and shards must not change a score."""
+    texts = ["".join(x) for k in (0, 1, 2) for x in itertools.product("abcd", repeat=k)]
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(100 + i, t, True) for i, t in enumerate(texts) for _ in range(i % 5)]
+    df = spark.createDataFrame(rows, "row long, text string, learn boolean")
+    one = {r.row: r.score for r in ppm.byte_scores(df).collect()}
+    many = {r.row: r.score for r in ppm.byte_scores(df, block_bytes=20, shard_bytes=20).collect()}
+    assert sum(10 ** one[i] for i in range(len(texts))) <= 1 + 1e-6
+    assert all(many[i] == pytest.approx(one[i], abs=1e-5) for i in range(len(texts)))
+
+
+def text_scores(spark, learned, *others):
+    rows = [(0, learned, True), *((i, t, False) for i, t in enumerate(others, 1))]
+    scores = {r.row: r.score for r in ppm.byte_scores(spark.createDataFrame(rows, "row long, text string, learn boolean")).collect()}
+    return [scores[i] for i in range(1, len(rows))]
+
+
+def test_words_are_predicted_from_the_words_before_them(spark):
+    known, mixed = text_scores(spark, "we saw seven old boats drift past the quiet harbour", "seven old boats drift past", "past boats seven drift old")
+    assert known > mixed + 3
 
 
 def test_quality_gradients():
