@@ -31,7 +31,7 @@ from farebox.llm.common import saved, training_part, with_row_key
 LENGTHS = (0, 1, 2, 3, 4, 6, 12, 24)
 DEPTH = LENGTHS[-1]
 #: Bytes of text in a block, and for how many bytes of all texts there is a shard per length.
-BLOCK_BYTES, SHARD_BYTES = 4_000_000, 16_000_000
+BLOCK_BYTES, SHARD_BYTES = 2_000_000, 4_000_000
 #: So many of the most frequent words are sent to every task; rarer ones are looked up by a join.
 FREQUENT_WORDS = 150_000
 #: Stands around texts; UTF-8 never uses this byte.
@@ -136,16 +136,15 @@ def shares(asked: list[np.ndarray], counts: list[np.ndarray | None]) -> Iterator
         if n is not None:
             np.add.at(seen, np.searchsorted(known, pairs), n)
     context = known >> np.uint64(8)
-    first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
-    size = np.diff(first, append=len(known))
-    total, kinds = (np.repeat(np.add.reduceat(x, first), size) for x in (seen, (seen > 0).astype(np.int64)))
-    for learned in (False, True):  # in a block that is learned from, each occurrence is left out of its own prediction
-        n, all_, different = seen - learned, total - learned, kinds - (learned & (seen == 1))
+    new = np.concatenate(([True], context[1:] != context[:-1]))
+    first, context = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
+    total, kinds = np.add.reduceat(seen, first), np.add.reduceat(seen > 0, first, dtype=np.int64)
+    for pairs, own in zip(asked, counts):
+        at, learned = np.searchsorted(known, pairs), own is not None
+        # in a block that is learned from, each occurrence is left out of its own prediction
+        n, all_, different = seen[at] - learned, total[context[at]] - learned, kinds[context[at]] - (learned & (seen[at] == 1))
         some = np.maximum(all_, 1)
-        both = np.stack([np.where(n > 0, (n - 0.5) / some, 0), np.where(all_ > 0, different / (2 * some), 1)], 1).astype(np.float32)
-        for i, (pairs, own) in enumerate(zip(asked, counts)):
-            if (own is not None) == learned:
-                yield i, both[np.searchsorted(known, pairs)]
+        yield np.stack([np.where(n > 0, (n - 0.5) / some, 0), np.where(all_ > 0, different / (2 * some), 1)]).astype(np.float32)
 
 
 #: Chance that the adaptive prediction is right before a document has shown it, by how many were right just before (0, 1, more).
@@ -192,8 +191,7 @@ def byte_scores(rows: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: in
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         counts = [None if n is None else np.frombuffer(n, np.uint32) for n in group["n"]]
-        found = dict(shares([unpacked(p) for p in group["pairs"]], counts))
-        return group[["length", "shard", "block"]].assign(shares=[found[i].T.tobytes() for i in range(len(group))])
+        return group[["length", "shard", "block"]].assign(shares=[s.tobytes() for s in shares([unpacked(p) for p in group["pairs"]], counts)])
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row")

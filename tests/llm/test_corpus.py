@@ -176,6 +176,13 @@ def test_words_are_predicted_from_the_words_before_them(spark):
     assert known > mixed + 3
 
 
+def test_long_words_use_long_contexts(spark):
+    """Far into a text without spaces, the order of its parts still counts."""
+    parts = ["今日は天気", "山の向こう", "小さな船が", "静かに進む", "冬の朝早く", "古い橋の下"]
+    known, mixed = text_scores(spark, "".join(parts), "".join(parts), "".join(parts[i] for i in (0, 2, 1, 4, 3, 5)))
+    assert known > mixed + 3
+
+
 def test_quality_gradients():
     rng = np.random.default_rng(0)
     bags = [rng.normal(size=(n, quality.FEATURES)).astype(np.float32) for n in (1, 4, 2)]
