@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,20 +22,22 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the article's text.
-BOILERPLATE = frozenset("aside button dialog fieldset footer form head menu nav select".split())
+BOILERPLATE = frozenset("aside button dialog footer head menu nav select".split())
+#: Elements that rarely hold it. Like marked ones, they are left out unless most of the page's text stands in them.
+DOUBTFUL = frozenset(("fieldset", "form"))
 #: Words in a class, id or role that mark menus, adverts, notices and comments.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|copyright|disqus|footer|masthead|menu|modal|nav\w*"
-    r"|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|(?<=[\s_-]))(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|copyright|disqus|footer|masthead|menu|modal|nav\w*"
+    r"|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 #: A start tag in the first column ends an open element of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "pieces", "density")
+    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "pieces", "density", "marks")
 
-    def __init__(self, tag: str, parent: _Node | None, skip: bool):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Node | None, skip: bool, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.skip, self.marks = tag, parent, skip, marks
         self.children: list[_Node] = []
         self.pieces: list[int] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -48,6 +51,8 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     for m in _TOKEN.finditer(page):
         tag, text = m[3], m[5]
         if text:
+            if node.tag == "head" and text.strip():
+                node = node.parent
             if not node.skip:
                 node.pieces.append(len(pieces))
                 pieces.append((block, html.unescape(text)))
@@ -62,6 +67,8 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
                 at = at.parent
             node = at.parent if at is not body else node
             continue
+        if node.tag == "head" and tag not in ("base", "link", "meta"):  # its end tag may be left out
+            node = node.parent
         if tag in ("html", "body"):
             continue
         if tag in VOID:
@@ -80,8 +87,9 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
         at = node
         while tag == "header" and at is not body and at.tag not in ("article", "main"):
             at = at.parent
-        skip = node.skip or tag in BOILERPLATE or tag == "header" and at is body or bool(marks and MARKS.search(marks))
-        child = _Node(tag, node, skip)
+        skip = node.skip or tag in BOILERPLATE or tag == "header" and at is body
+        found = {m.lower() for m in MARKS.findall(marks)} if marks else set()
+        child = _Node(tag, node, skip, frozenset(found | {tag} & DOUBTFUL))
         node.children.append(child)
         nodes.append(child)
         if not m[4].endswith("/") or tag in BLOCKS:
@@ -89,11 +97,36 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     return nodes, pieces
 
 
+def _leave_out(nodes: list[_Node]) -> None:
+    """Take the text out of marked and doubtful elements, but not where a mark covers most of the page's unlinked text.
+
+    Page builders mark every block of an article alike, so the elements with one mark
+    count together. Those inside others with the same mark count apart from them.
+    """
+    if not any(n.marks for n in nodes):
+        return
+    plain = {}
+    for n in reversed(nodes):  # children before parents
+        plain[n] = 0 if n.tag == "a" else n.chars + sum(plain[c] for c in n.children)
+    depths: dict[_Node, dict[str, int]] = {}
+    covered: Counter = Counter()
+    for n in nodes:
+        around = depths[n.parent] if n.parent else {}
+        depths[n] = around | {m: around.get(m, 0) + 1 for m in n.marks} if n.marks else around
+        for m in n.marks:
+            covered[m, depths[n][m]] += plain[n]
+    for n in nodes:
+        n.skip = n.skip or bool(n.parent and n.parent.skip) or any(2 * covered[m, depths[n][m]] <= plain[nodes[0]] for m in n.marks)
+        if n.skip:
+            n.pieces, n.chars = [], 0
+
+
 def _measure(nodes: list[_Node], pieces: list[tuple[int, str]]) -> None:
     """Characters per tag of every element, adjusted for how much of it is links."""
+    for node in nodes:
+        node.chars = sum(len(pieces[i][1].strip()) for i in node.pieces)
+    _leave_out(nodes)
     for node in reversed(nodes):  # children before parents
-        own = sum(len(pieces[i][1].strip()) for i in node.pieces)
-        node.chars += own
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
         if node.parent:

@@ -137,6 +137,14 @@ def test_archive_round_trip(spark, scratch):
     ("<html><body><nav><a href=/>Home</a></nav><article><h1>T</h1><p>One  two<p>three<br>four</article><div class='comments'><p>me too</div><footer>c</footer>", "T\nOne two\nthree four"),
     ("<body><div id=side-menu>x</div><div><h2>Head</h2><p>A long paragraph about nothing at all, really.</p><p>And another, no shorter than the first.</p></div>",
      "Head\nA long paragraph about nothing at all, really.\nAnd another, no shorter than the first."),
+    # a page builder's blocks, a marked wrapper around everything, a page in a form, and heads without an end tag
+    ("<body><div><div class='elementor-widget'><p>The first block of this article.</p></div><div class='elementor-widget'><p>The second block of this article.</p></div>"
+     "<div class='share'>Tell others</div></div>", "The first block of this article.\nThe second block of this article."),
+    ("<body><div class='content with-sidebar'><div><p>A long paragraph about nothing at all.</p><p>Another one that is just as long.</p></div><div class=sidebar>Latest posts</div></div>",
+     "A long paragraph about nothing at all.\nAnother one that is just as long."),
+    ("<body><form action=/><div><p>All of this page stands in a form.</p><p>Some site frameworks do so.</p></div></form>", "All of this page stands in a form.\nSome site frameworks do so."),
+    ("<html><head><meta charset=utf-8><title>T</title><body><p>Text after a head.</p>", "Text after a head."),
+    ("<head><title>T</title><p>Text without a body tag.</p>", "Text without a body tag."),
     ("<article><script>if (a<b) '</p>'</script><p>x &lt; y <!-- <p>no</p> --></p></article>", "x < y"),
 ])
 def test_main_text(page, text):
