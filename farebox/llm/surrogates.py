@@ -13,18 +13,26 @@ FEMALE = "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа"
 MALE = "Mr|Sir|Monsieur|Herr|Señor|Sr|Господин"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
+#: What stands before a secret: a name like api_key, in any case, and the sign after it, also in JSON.
+LABEL = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)(?:[_-]\w{1,20}){0,3}+[\"']?\s?[=:]\s?[\"']?"
+#: Phone numbers with an area code in brackets, in North America, abroad (+ or 00), and with a leading zero.
+PHONES = (r"(?<![\d.])\+?\d{1,3}[ -]?\(\d{2,4}\)[ -]?\d{3}[ -]?\d{4}",
+          r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+          r"(?<![\w.+-])(?:\+|00(?=\d{1,3}[ .-]))(?=(?:[ .()/-]{0,2}\d){8})\d{1,3}(?:[ ./-]?\(?\d{1,4}\)?){2,7}",
+          r"(?<![\w.+-])(?!\d\d[./-]\d\d[./-]\d{4})\(?0(?=(?:[ ()/.-]{0,2}\d){8,10}(?!\d))\d{1,4}\)?(?:[ /.-]\d{2,8}){1,4}")
+
 #: What counts as an entity of each kind. Kinds are tried in this order at each position.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){0,8}\.[A-Za-z]{2,24}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=[=:] ?\"?)(?<=(?:password|passwd|secret|token|api_key|apikey)(?:=|: | = )\"?)[^\s\"]{8,256}",
-    "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "phone": r"(?<![\d.])\+?\d{1,3}[ -]?\(\d{2,4}\)[ -]?\d{3}[ -]?\d{4}(?!\d)",
+    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{LABEL}(?:(?<=[\"'])[^\"'\n]{{8,256}}(?=[\"'])|[^\s\"]{{8,256}})",
+    "card": r"(?<![\d.+])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?|\d{4}[ -]?\d{6}[ -]?\d{4,5}|\d{13,19})(?!\d)",
+    "phone": rf"(?:{'|'.join(PHONES)})(?!\d)",
     "address": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d]|\.\d)",
     "name": rf"\b(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY_KIND = "|".join(KINDS.values())
 #: Every entity holds one of these, and most texts none. Looking for plain strings is much faster than matching patterns.
-HINTS = (*"0123456789@", "AKIA", "passw", "secret", "token", "api", "Mr", "Ms", "Miss", "Madame", "Mme", "Monsieur", "Frau", "Herr", "Señor", "Sr", "Sir", "Госпо")
+HINTS = (*"0123456789@=:", "AKIA", "Mr", "Ms", "Miss", "Madame", "Mme", "Monsieur", "Frau", "Herr", "Señor", "Sr", "Sir", "Госпо")
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Consonants, vowels, and how names end, per script.
 SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou", "a", "n"), "cyrillic": ("бвгдклмнпрстфз", "аеиоу", "а", "н")}
@@ -34,17 +42,21 @@ def _pick(letters: str, number: Column) -> Column:
     return F.substring(F.lit(letters), F.pmod(number, F.lit(len(letters))).cast("int") + 1, F.lit(1))
 
 
-def _digits(text: Column, key: Column, first: int, second: int) -> Column:
-    """Permute all numbers of first + second digits: six keyed rounds, each adding a hash of one half to the other.
+def _digits(text: Column, key: Column) -> Column:
+    """Permute all numbers of equal length: six keyed rounds, each adding a hash of one half to the other.
 
     Every round can be undone, so different numbers always stay different.
     """
+    first = F.floor(F.length(text) / 2).cast("int")
+    second = F.length(text) - first
+    below = lambda size: F.pow(F.lit(10.0), size).cast("long")
+
     def mix(s: Column, r: Column) -> Column:
-        a = F.when(r % 2 == 0, F.pmod(s["a"] + F.pmod(F.xxhash64(key, r, s["b"]), F.lit(10**first)), F.lit(10**first))).otherwise(s["a"])
-        b = F.when(r % 2 == 1, F.pmod(s["b"] + F.pmod(F.xxhash64(key, r, s["a"]), F.lit(10**second)), F.lit(10**second))).otherwise(s["b"])
+        a = F.when(r % 2 == 0, F.pmod(s["a"] + F.pmod(F.xxhash64(key, r, s["b"]), below(first)), below(first))).otherwise(s["a"])
+        b = F.when(r % 2 == 1, F.pmod(s["b"] + F.pmod(F.xxhash64(key, r, s["a"]), below(second)), below(second))).otherwise(s["b"])
         return F.struct(a.alias("a"), b.alias("b"))
 
-    start = F.struct(F.substring(text, 1, first).cast("long").alias("a"), F.substring(text, first + 1, second).cast("long").alias("b"))
+    start = F.struct(F.substring(text, F.lit(1), first).cast("long").alias("a"), F.substring(text, first + 1, second).cast("long").alias("b"))
     return F.aggregate(F.sequence(F.lit(0), F.lit(5)), start, mix, lambda s: F.concat(
         F.lpad(s["a"].cast("string"), first, "0"), F.lpad(s["b"].cast("string"), second, "0")))
 
@@ -57,17 +69,33 @@ def _refill(layout: Column, digits: Column) -> Column:
 
 
 def _luhn(digits: Column) -> Column:
-    """Luhn sum of 15 digits, which the 16th completes."""
-    def value(i: int) -> Column:
-        d = F.substring(digits, i + 1, 1).cast("int") * (2 if i % 2 == 0 else 1)
-        return F.when(d > 9, d - 9).otherwise(d)
-    return F.pmod(-sum((value(i) for i in range(15)), F.lit(0)), F.lit(10))
+    """Luhn sum modulo 10, which is 0 for valid cards."""
+    def add(s: Column, i: Column) -> Column:
+        d = F.substring(digits, -i, F.lit(1)).cast("int") * F.when(i % 2 == 0, 2).otherwise(1)
+        return s + F.when(d > 9, d - 9).otherwise(d)
+    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10
+
+
+def _is(entity: Column, kind: str) -> Column:
+    return entity.rlike(rf"^(?:{KINDS[kind]})$")
+
+
+def _no_card(entity: Column) -> Column:
+    """True for numbers that only look like a card. Those of 16 digits always count as one."""
+    number = F.regexp_replace(entity, r"\D", "")
+    return F.when(_is(entity, "card") & (F.length(number) != 16), _luhn(number) != 0).otherwise(False)
+
+
+def _value(entity: Column) -> Column:
+    """A secret without its label; other entities as they are."""
+    return F.regexp_replace(entity, f"^{LABEL}", "")
 
 
 def canonical(entity: Column) -> Column:
     """The form under which mentions count as one entity: e-mail addresses ignore case, numbers their layout."""
-    return (F.when(entity.contains("@"), F.lower(entity))
-            .when(entity.rlike(r"^\+?[\d() -]+$"), F.regexp_replace(entity, r"\D", "")).otherwise(entity))
+    value = _value(entity)
+    return (F.when(value != entity, value).when(entity.contains("@"), F.lower(entity)).when(_is(entity, "address"), entity)
+            .when(entity.rlike(r"^\+?[\d()./ -]+$"), F.regexp_replace(entity, r"\D", "")).otherwise(entity))
 
 
 def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
@@ -77,15 +105,14 @@ def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
     fixed = F.xxhash64(F.sha2(F.lit(key), 256))  # for permutations, which are one for all entities of a kind
 
     number = F.regexp_replace(entity, r"\D", "")
-    card_head = _digits(F.substring(number, 1, 15), fixed, 7, 8)
-    check = F.pmod(F.substring(number, 16, 1).cast("int") - _luhn(number), F.lit(10))  # 0 in a valid card
-    card = F.transform(F.array(card_head), lambda h: _refill(entity, F.concat(h, F.pmod(_luhn(h) + check, F.lit(10)).cast("string"))))[0]
-    # the last ten or fewer digits are the subscriber's; country codes stay
-    prefix = F.regexp_extract(entity, r"^(\+?\d{1,3}[ -]?)\(", 1)
+    card_head = _digits(F.substring(number, F.lit(1), F.length(number) - 1), fixed)
+    card = F.transform(F.array(card_head), lambda h: _refill(entity, F.concat(  # the last digit keeps the Luhn sum
+        h, F.pmod(_luhn(number) - _luhn(F.concat(h, F.lit("0"))), F.lit(10)).cast("string"))))[0]
+    # country codes stay where they stand apart
+    prefix = F.regexp_extract(entity, r"^(\+?\d{1,3}[ -]?(?=\()|(?:\+|00)\d{1,3}[ ./-]|1[ .-](?=\d{3}[ .-]\d{3}[ .-])|\+)", 1)
     own = F.regexp_replace(F.substring(entity, F.length(prefix) + 1, F.length(entity)), r"\D", "")
     phone = F.concat(prefix, _refill(F.substring(entity, F.length(prefix) + 1, F.length(entity)),
-                                     F.when(F.length(own) == 9, _digits(own, fixed, 4, 5)).when(F.length(own) == 10, _digits(own, fixed, 5, 5))
-                                     .otherwise(_digits(own, fixed, 5, 6))))
+                                     _digits(own, fixed)))
 
     part = F.split(entity, r"\.")
     half = lambda i: F.get(part, F.lit(i)).cast("long") * 256 + F.get(part, F.lit(i + 1)).cast("long")
@@ -101,10 +128,12 @@ def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
                      F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: _pick(LETTERS, F.xxhash64(fixed, F.lower(domain), i))), ""),
                      F.regexp_extract(entity, r"(\.[^.]*)$", 1))
     head = F.when(entity.startswith("AKIA"), 4).otherwise(0)
-    secret = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(i < head, c)
+    value = _value(entity)
+    label = F.substring(entity, F.lit(1), F.length(entity) - F.length(value))
+    secret = F.concat(label, F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(i < head, c)
                                       .when(c.rlike("[0-9]"), _pick("0123456789", stream(i))).when(c.rlike("[a-f]"), _pick("abcdef", stream(i)))
                                       .when(c.rlike("[g-z]"), _pick(LETTERS, stream(i))).when(c.rlike("[A-Z]"), _pick(LETTERS.upper(), stream(i)))
-                                      .otherwise(c)), "")
+                                      .otherwise(c)), ""))
     title = F.regexp_extract(entity, rf"^((?:{FEMALE}|{MALE})\.? )", 1)
     woman = title.rlike(rf"^(?:{FEMALE})\b")
 
@@ -118,9 +147,8 @@ def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
     name = F.concat(title, F.array_join(F.transform(words, lambda w: F.when(
         w.rlike(r"\p{IsCyrillic}"), name_word(w, "cyrillic")).otherwise(name_word(w, "latin"))), " "))
 
-    whole = lambda kind: entity.rlike(rf"^(?:{KINDS[kind]})$")
-    return (F.when(whole("email"), email).when(whole("card"), card).when(whole("phone"), phone)
-            .when(whole("address"), address).when(title != "", name).otherwise(secret))
+    return (F.when(_is(entity, "email"), email).when(_no_card(entity), entity).when(_is(entity, "card"), card).when(_is(entity, "phone"), phone)
+            .when(_is(entity, "address"), address).when(title != "", name).otherwise(secret))
 
 
 def _entities(text: Column) -> Column:
@@ -135,6 +163,7 @@ def taken_twice(docs: DataFrame, key: str) -> dict[str, int]:
     may pass through the driver program.
     """
     found = (docs.select(F.explode(_entities(F.col("text"))).alias("entity")).distinct()
+             .where(~(_is(F.col("entity"), "card") | _is(F.col("entity"), "phone") | _is(F.col("entity"), "address")))
              .select(canonical(F.col("entity")).alias("canon"), "entity").groupBy("canon").agg(F.min("entity").alias("entity")))
     attempts: dict[str, int] = {}
     while True:
@@ -168,4 +197,4 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         F.array_join(F.flatten(F.zip_with(between, new, lambda b, n: F.array(b, F.coalesce(n, F.lit(""))))), ""))
     rows = docs.withColumn(found, _entities(F.col("text")))
     return rows.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                       F.greatest(F.coalesce(F.size(found), F.lit(0)), F.lit(0)).alias(count))
+                       F.greatest(F.coalesce(F.size(F.filter(found, lambda e: ~_no_card(e))), F.lit(0)), F.lit(0)).alias(count))

@@ -246,6 +246,19 @@ def test_surrogates(spark):
     assert re.fullmatch(r"Mrs\. \w+a \w+a met Mr\. \w+n, password=[a-f]{3}\d{3}[a-f]{3}\d{3}", out[2].text)
 
 
+def test_usual_layouts_are_replaced(spark):
+    # made-up numbers and secrets; the last texts hold none
+    private = ["(555) 123-4567", "555-123-4567", "555.123.4567", "+44 20 7946 0958", "+14155550123", "+33 6 12 34 56 78", "020 7946 0958", "030/12345678", "3782 822463 10005", "378282246310005",
+               "4222222222222", "6304000000000000000", "API_KEY=abcd1234efgh", '"password": "hunter2hunter2"', "Secret_Token: 1234567890123", "DB_PASSWORD='a1b2c3d4e5'"]
+    plain = ["at 1700000000000 ms", "on 01.02.2024 12:30", "2024-01-02 03:04:05", "secretary: Johnathan"]
+    rows = spark.createDataFrame([(i, f"see {t} now") for i, t in enumerate(private + plain)], "doc_id long, text string")
+    out = {r.doc_id: r for r in surrogates.replace_entities(rows, "key").collect()}
+    for i, t in enumerate(private + plain):
+        assert (out[i].entities, t in out[i].text) == ((1, False) if i < len(private) else (0, True)), (t, out[i].text)
+        layout = lambda s: re.sub(r"\d", "0", s)
+        assert i >= 12 or layout(out[i].text) == layout(f"see {t} now")
+
+
 def test_number_surrogates_stay_distinct(spark):
     rows = spark.range(3000).select("id", F.concat_ws(".", F.lit("10"), F.lit("0"), F.floor(F.col("id") / 250).cast("string"), (F.col("id") % 250).cast("string")).alias("text"))
     assert surrogates.replace_entities(rows.withColumnRenamed("id", "doc_id"), "k").select("text").distinct().count() == 3000
