@@ -151,6 +151,13 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_density_decides_without_an_article_element():
+    """Of what surrounds the densest element, a paragraph that is as dense is taken, and a list of links is not."""
+    long = "A long paragraph that tells what happened on that day."
+    page = f"<body><div><a href=/>One</a> <a href=/>Two</a></div><div>{f'<p>{long}</p>' * 5}</div><p>{long} The end.</p></body>"
+    assert html_text.main_text(page) == "\n".join([long] * 5 + [f"{long} The end."])
+
+
 def test_language_model(spark, docs):
     out = {r.doc_id: r for r in ppm.score_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), held_out_parts=2, frequent=5).collect()}
     rows = {r.doc_id: re.findall(rb"[^\x20\x09-\x0d]+", (r.text or "").encode().lower()) + [b""] for r in docs.collect() if r.doc_id is not None}
