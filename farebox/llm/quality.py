@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from farebox.llm.common import training_part
 
-#: Most labelled documents a model is fitted on, and most passages of one of them (scoring uses all passages).
-LABEL_ROWS, LABEL_PASSAGES = 12_000, 40
+#: Most labelled documents a model is fitted on, each with all its passages.
+LABEL_ROWS = 12_000
 PASSAGE_WORDS = 60
 HIDDEN = 12
 
@@ -115,9 +115,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_rows: int = LABEL_ROWS) -> Qua
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            bags = (encode_passages(t) for t in b["text"])
-            # evenly spread passages stand for a very long document
-            bags = [x[np.linspace(0, len(x) - 1, min(len(x), LABEL_PASSAGES)).astype(int)].tobytes() for x in bags]
+            bags = [encode_passages(t).tobytes() for t in b["text"]]
             yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"].astype(float), "bag": bags})
 
     kind = dict(docs.dtypes)["doc_id"]

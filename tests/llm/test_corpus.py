@@ -198,6 +198,15 @@ def test_long_words_use_long_contexts(spark):
     assert known > mixed + 3
 
 
+def test_quality_learns_from_all_passages(spark, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(9000))
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda bags, labels: seen.extend(bags))
+    rows = spark.createDataFrame([(i, text, 1) for i in range(5)], "doc_id long, text string, quality int")
+    quality.fit(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    assert seen and all(len(bag) == len(quality.encode_passages(text)) > 40 for bag in seen)
+
+
 def test_quality_gradients():
     rng = np.random.default_rng(0)
     bags = [rng.normal(size=(n, quality.FEATURES)).astype(np.float32) for n in (1, 4, 2)]
