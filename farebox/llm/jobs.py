@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontaminate, exact_dedup, html_text, mixing, ppm, quality, simhash, surrogates, toxicity, warc
+from farebox.llm import decontaminate, exact_dedup, html_text, mixing, ppm, quality, secret_scan, simhash, surrogates, toxicity, warc
 from farebox.llm.common import saved, training_part
 from farebox.session import new_run_dir
 
@@ -84,3 +84,14 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled mixture of all sources in which small sources are repeated more often."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a checksum of those of the general kinds."""
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents"))
+    general = [rule.kind for rule in secret_scan.BASE_RULES]
+    listed = "array_join(transform({}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
+    base = f"filter(spans, s -> s.kind in ({', '.join(map(repr, general))}))"
+    return found.select(
+        "doc_id", *[F.expr(f"size(filter(spans, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in general],
+        F.sha2(F.expr(listed.format(base)), 256).alias("base_sha256"), F.expr(listed.format("spans")).alias("spans"))
