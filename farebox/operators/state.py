@@ -246,13 +246,14 @@ def cascade_delete(tables: dict[str, DataFrame], parents: DataFrame, snapshots:
     ``snapshots`` the deleted snapshot ids.  Deletes are ``left_anti``
     joins on the key; nulled references are a left join on the snapshot id.
     """
+    return {name: without_fetches(df.join(parents, KEY, "left_anti"), snapshots) for name, df in tables.items()}
+
+
+def without_fetches(table: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``table`` with every reference to one of ``snapshots`` nulled; its rows stay."""
     gone = snapshots.select(F.col("snapshot_id").alias("_gone")).distinct()
-    out = {}
-    for name, df in tables.items():
-        kept = df.join(parents, KEY, "left_anti")
-        for ref in ("last_snapshot_id", "source_snapshot_id"):
-            if ref in kept.columns:
-                kept = kept.join(gone, F.col(ref) == F.col("_gone"), "left").withColumn(
-                    ref, F.when(F.col("_gone").isNull(), F.col(ref))).drop("_gone")
-        out[name] = kept.select(*df.columns)
-    return out
+    out = table
+    for ref in ("last_snapshot_id", "source_snapshot_id"):
+        if ref in table.columns:
+            out = out.join(gone, F.col(ref) == F.col("_gone"), "left").withColumn(ref, F.when(F.col("_gone").isNull(), F.col(ref))).drop("_gone")
+    return out.select(*table.columns)

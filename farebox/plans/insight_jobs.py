@@ -12,9 +12,11 @@ from farebox.operators import analytics as A
 from farebox.operators import journeys as J
 from farebox.operators import lookups as LK
 from farebox.operators import off_route as O
+from farebox.operators import operated as OP
 from farebox.operators import punctuality as PU
 from farebox.operators import realtime as R
 from farebox.operators import state as S
+from farebox.operators import timetable_audit as TA
 from farebox.operators import timetable_changes as TC
 from farebox.plans.static_jobs import StaticLoad
 from farebox.session import new_run_dir
@@ -232,3 +234,26 @@ def earliest_arrivals(spark: SparkSession, data_dir: str, service_date: date = S
     load = StaticLoad.of(spark, data_dir)
     return J.earliest_arrivals(_running_trips(load, service_date), load.table("stop_times"), start_seconds,
                                new_run_dir(spark, "earliest_arrivals"))
+
+
+def operated_service(spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE) -> DataFrame:
+    """For every scheduled call of a service day, whether and when a vehicle arrived, or whether it was canceled or skipped."""
+    load = StaticLoad.of(spark, data_dir)
+    state = S.trip_update_state(_log(spark, data_dir, distinct=False, kind="trip_update"))
+    return OP.operated_service(load.table("stop_times"), _running_trips(load, service_date), load.sources,
+                               PU.observed_arrivals(_payloads(spark, data_dir, "vehicle")), S.trip_updates_current(state),
+                               S.stop_time_updates_current(state), f"{service_date:%Y%m%d}")
+
+
+def missed_connections(spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE) -> DataFrame:
+    """Changes between routes that passengers miss because the first vehicle arrives after the second has left."""
+    load = StaticLoad.of(spark, data_dir)
+    return OP.missed_connections(load.table("stop_times"), _running_trips(load, service_date),
+                                 PU.observed_arrivals(_payloads(spark, data_dir, "vehicle")), f"{service_date:%Y%m%d}")
+
+
+def timetable_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the loaded timetable that can't run as written."""
+    load = StaticLoad.of(spark, data_dir)
+    return TA.timetable_audit(load.table("trips"), load.table("stop_times"), load.table("stops"), load.table("shapes"),
+                              LK.service_days(load.table("calendar"), load.table("calendar_dates")))

@@ -6,12 +6,17 @@ the source catalog is needed) and return a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators import analytics as A
 from farebox.operators import realtime as R
 from farebox.operators import state as S
+from farebox.session import new_run_dir
 from farebox.sources.archive import open_archive
+from farebox.sources.sinks import stored
 
 
 def _log(spark: SparkSession, data_dir: str, distinct: bool = True, kind: str | None = None) -> DataFrame:
@@ -142,3 +147,25 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def feed_deletion(spark: SparkSession, data_dir: str, before: datetime = datetime(2024, 3, 4, 9, 30, tzinfo=timezone.utc),
+                  out_dir: str | None = None) -> DataFrame:
+    """Delete the fetches that landed before an instant, but not what they brought.
+
+    Writes the fetch log without them and the three current-state tables, whose references to them become null,
+    below ``out_dir``. Returns the reference of every row of these tables.
+    """
+    a = open_archive(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "feed_deletion")
+    fetches = A.feed_fetch_log(a.rt_snapshots, a.rt_entities, a.feed_sources)
+    old = F.col("fetched_at") < F.timestamp_seconds(F.lit(int(before.timestamp())))
+    stored(fetches.where(~F.coalesce(old, F.lit(False))), f"{out_dir}/feed_fetches")
+    deleted = a.rt_snapshots.withColumnRenamed("landed_at", "fetched_at").where(old).select("snapshot_id")
+    log = R.entity_log(a.rt_snapshots, a.rt_entities, distinct=False)
+    tables = {"vehicle": ("vehicle_positions", S.vehicle_positions_current(S.vehicle_state(log))),
+              "trip_update": ("trip_updates", S.trip_updates_current(S.trip_update_state(log))),
+              "alert": ("alerts", S.alerts_current(S.alert_state(log)))}
+    kept = [stored(S.without_fetches(table, deleted), f"{out_dir}/{name}").select(F.lit(kind).alias("kind"), *S.KEY, "last_snapshot_id")
+            for kind, (name, table) in tables.items()]
+    return kept[0].unionByName(kept[1]).unionByName(kept[2])

@@ -8,8 +8,6 @@ lasting one if ``spark.farebox.streamDir`` is set, from which it resumes.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from farebox.operators import realtime as R
 from farebox.operators import state as S
 from farebox.plans.eta_jobs import timetable
 from farebox.plans.static_jobs import StaticLoad
+from farebox.plans.timetable_store import TimetableStore
 from farebox.session import new_run_dir, session_time_zone, stream_dir
 from farebox.sources import realtime_feed as RF
 from farebox.sources.archive import open_archive
@@ -112,18 +111,14 @@ def static_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load static archives as their rows land.
 
     The stream only collects rows. Once it has taken in everything available, the
-    archives are applied in the order they were fetched, so none is loaded in
-    part. Every call writes its tables to a new folder below ``tables``; readers of
-    an earlier one are not disturbed. Returns the load report.
+    archives that are new are merged into the stored tables in the order they were
+    fetched (see ``TimetableStore``); one that has gained rows since is loaded anew
+    with all others. Returns the load report.
     """
     out_dir = out_dir or stream_dir(spark, "static_feed_stream", data_dir)
     landed = spark.readStream.schema(ROWS_DDL).parquet(landed_files(data_dir, "gtfs_feed_rows"))
     rows = _append_landed(landed, f"{out_dir}/landed", f"{out_dir}/_checkpoint")
-    load = StaticLoad.from_frames(rows, open_archive(spark, data_dir).feed_sources)
-    tables = f"{out_dir}/tables/{uuid.uuid4().hex}"
-    load.write(tables)
-    load.release()
-    return spark.read.parquet(f"{tables}/load_report")
+    return TimetableStore(spark, f"{out_dir}/timetable").load(rows, open_archive(spark, data_dir).feed_sources)
 
 
 def ingest_realtime(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_poll_cycle_resumes_and_matches_batch(spark, tiny, scratch, first_landin
     early_entities = a.rt_entities.join(early, "snapshot_id", "left_semi").select(a.rt_entities.columns)
     # some entities land after their snapshot and some before it
     _land(early, snapshots)
-    _land(early_entities.where("entity_pos % 5 != 1"), entities)
+    _land(early_entities.where(f"NOT ({late_entities})"), entities)
     _land(a.rt_entities.join(early, "snapshot_id", "left_anti").where("entity_pos % 7 = 2").select(a.rt_entities.columns), entities)
 
     def run():
@@ -50,9 +50,10 @@ def test_poll_cycle_resumes_and_matches_batch(spark, tiny, scratch, first_landin
     _land(a.rt_entities.join(early, "snapshot_id", "left_anti").where("entity_pos % 7 != 2").select(a.rt_entities.columns), entities)
     cycle = run()
 
-    assert len(PC.committed_batches(spark, cycle.state_dir)) == 2
-    expect = ES.refresh_series(a.rt_snapshots, a.rt_entities, calls, "UTC")
-    assert _rows(cycle.latest("eta")) == _rows(expect)
+    assert len(cycle.tables.updates()) == 2
+    versions = ES.eta_versions(a.rt_snapshots, a.rt_entities, calls, "UTC").persist()
+    assert _rows(cycle.latest("eta")) == _rows(ES.open_versions(versions))
+    assert _rows(cycle.eta_history().drop("refreshed_at")) == _rows(versions.drop("refreshed_at"))
     log = R.entity_log(a.rt_snapshots, a.rt_entities)
     assert _rows(cycle.latest("stop_time_updates")) == _rows(S.stop_time_updates_current(S.trip_update_state(log)))
     counts = a.rt_entities.groupBy("snapshot_id").agg(F.count_distinct("entity_pos").alias("n"))
@@ -84,15 +85,33 @@ def test_failing_authority_keeps_its_state_and_catches_up(spark, scratch, monkey
         return build(log.withColumn("entity_id", F.when(F.col("authority_id") == 2, F.raise_error(F.lit("broken"))).otherwise(F.col("entity_id"))))
 
     cycle.process(poll(1), 0)
-    assert latitudes() == {1: 1, 2: 1, 3: 1}
+    assert latitudes() == {1: 1, 2: 1, 3: 1} and not cycle.failed_authorities()
     with monkeypatch.context() as patch:
         patch.setitem(PC.STATES, "vehicle", (name, broken, merge, views))
         cycle.process(poll(2), 1)
-        assert latitudes() == {1: 2, 2: 1, 3: 2}
+        assert latitudes() == {1: 2, 2: 1, 3: 2} and cycle.failed_authorities() == [2]
     # nothing new lands, yet the authority is brought up to date
     cycle.process(poll(3).where("snapshot.source_id = 1 OR entity.snapshot_id = 31"), 2)
     assert latitudes() == {1: 3, 2: 2, 3: 2}
-    assert PC.committed_batches(spark, cycle.state_dir) == [1, 2]
+    assert cycle.tables.updates() == [1, 2]
+
+
+def test_a_batch_writes_only_the_buckets_of_its_keys(spark, scratch):
+    sources = spark.createDataFrame([], "source_id long, endpoints array<struct<endpoint:string,format:string,entity:string>>")
+    cycle = PC.PollCycle(spark=spark, out_dir=scratch, sources=sources, timetable=None, session_tz="UTC", kinds=("vehicle", "alert"), buckets=8)
+
+    def poll(n, vehicles):
+        return _batch(*frames(spark, [snapshot(n, 1, "vehiclepositions", utc(2024, 1, 15, 8, n))],
+                              [vehicle_entity(n, i, f"v{v}", trip("T1"), lat=float(n), lon=1.0) for i, v in enumerate(vehicles)]))
+
+    cycle.process(poll(1, range(200)), 0)
+    cycle.process(poll(2, [17]), 1)
+    before, after = (cycle.tables.state(b).folders for b in (0, 1))
+    for table in ("vehicle_state", "vehicle_positions"):
+        assert len(before[table]) == 8 and sum(before[table][b] != after[table][b] for b in before[table]) == 1
+    assert before["alert_state"] == after["alert_state"]
+    rows = {r.entity_id: r.latitude for r in cycle.latest("vehicle_positions").collect()}
+    assert len(rows) == 200 and {v for v, lat in rows.items() if lat == 2} == {"v17"}
 
 
 def test_static_stream_applies_archives_whole(spark, tiny, scratch):
