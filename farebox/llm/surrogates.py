@@ -21,10 +21,11 @@ PHONES = (r"(?<![\d.])\+?\d{1,3}[ -]?\(\d{2,4}\)[ -]?\d{3}[ -]?\d{4}",
           r"(?<![\w.+-])(?:\+|00(?=\d{1,3}[ .-]))(?=(?:[ .()/-]{0,2}\d){8})\d{1,3}(?:[ ./-]?\(?\d{1,4}\)?){2,7}",
           r"(?<![\w.+-])(?!\d\d[./-]\d\d[./-]\d{4})\(?0(?=(?:[ ()/.-]{0,2}\d){8,10}(?!\d))\d{1,4}\)?(?:[ /.-]\d{2,8}){1,4}")
 
-#: What counts as an entity of each kind. Kinds are tried in this order at each position.
+#: What counts as an entity of each kind. Kinds are tried in this order at each position. Secrets may have any length;
+#: short ones must stand in quotes or hold a digit, or else they are mostly plain words.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){0,8}\.[A-Za-z]{2,24}",
-    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{LABEL}(?:(?<=[\"'])[^\"'\n]{{8,256}}(?=[\"'])|[^\s\"]{{8,256}})",
+    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{LABEL}(?:(?<=[\"'])[^\"'\n]{{4,}}+(?=[\"'])|[^\s\"]{{8,}}+|(?=[^\s\"]{{0,6}}\d)[^\s\"]{{4,7}}+)",
     "card": r"(?<![\d.+])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?|\d{4}[ -]?\d{6}[ -]?\d{4,5}|\d{13,19})(?!\d)",
     "phone": rf"(?:{'|'.join(PHONES)})(?!\d)",
     "address": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d]|\.\d)",
@@ -81,9 +82,8 @@ def _is(entity: Column, kind: str) -> Column:
 
 
 def _no_card(entity: Column) -> Column:
-    """True for numbers that only look like a card. Those of 16 digits always count as one."""
-    number = F.regexp_replace(entity, r"\D", "")
-    return F.when(_is(entity, "card") & (F.length(number) != 16), _luhn(number) != 0).otherwise(False)
+    """True for numbers that only look like a card: their check digit is wrong."""
+    return F.when(_is(entity, "card"), _luhn(F.regexp_replace(entity, r"\D", "")) != 0).otherwise(False)
 
 
 def _value(entity: Column) -> Column:
