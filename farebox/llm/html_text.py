@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"  # quotes count only after an equals sign
     r"|<[/!?][^>]*>?"
     r"|(<?[^<]*)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -29,6 +29,8 @@ DOUBTFUL = frozenset(("fieldset", "form"))
 MARKS = re.compile(
     r"(?:^|(?<=[\s_-]))(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|copyright|disqus|footer|masthead|menu|modal|nav\w*"
     r"|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Those of them that mark what readers wrote, which is never the article.
+COMMENTS = frozenset("comment comments commentlist disqus replies respond".split())
 #: A start tag in the first column ends an open element of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -102,9 +104,17 @@ def _leave_out(nodes: list[_Node]) -> None:
 
     Page builders mark every block of an article alike, so the elements with one mark
     count together. Those inside others with the same mark count apart from them.
+    Readers' comments are left out however long they are, unless the page has nothing else.
     """
     if not any(n.marks for n in nodes):
         return
+    inside: dict[_Node, bool] = {}
+    for n in nodes:
+        inside[n] = bool(n.marks & COMMENTS) or bool(n.parent and inside[n.parent])
+    if any(n.chars and not inside[n] and n.tag != "a" for n in nodes):
+        for n in nodes:
+            if inside[n]:
+                n.skip, n.pieces, n.chars = True, [], 0
     plain = {}
     for n in reversed(nodes):  # children before parents
         plain[n] = 0 if n.tag == "a" else n.chars + sum(plain[c] for c in n.children)

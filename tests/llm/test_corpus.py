@@ -318,3 +318,25 @@ def test_pipeline(spark, docs, data_root):
 def test_row_numbers_do_not_follow_the_cores_in_use(spark, docs):
     with_row_key(docs, "n")
     assert int(spark.conf.get(CORES_FOR_SPLITS)) > 0
+
+
+def test_comments_are_left_out_however_long():
+    comments = "".join(f'<div class="comment"><p>I am reader {i} and have a lot to say about this, as I always do.</p></div>' for i in range(8))
+    for article in ("<article><h1>Title</h1><p>A short article.</p></article>", "<div><h1>Title</h1><p>A short article.</p></div>"):
+        assert html_text.main_text(f"<body>{article}<div id=comments>{comments}</div></body>") == "Title\nA short article."
+        assert html_text.main_text(f"<body>{article.replace('</p>', '</p>' + comments)}</body>") == "Title\nA short article."
+    assert html_text.main_text(f"<body>{comments}</body>").count("reader") == 8
+
+
+def test_stray_quotes_in_tags():
+    page = """<body><article><p title="5" tall">One.</p><p title=Don't>Two.</p><p class='a' data-x = "b > c">Three.</p><p title="open>Four.</p></article></body>"""
+    assert html_text.main_text(page) == "One.\nTwo.\nThree.\nFour."
+
+
+def test_secrets_of_any_length_and_numbers_that_are_no_cards(spark):
+    # made-up secrets and numbers
+    long = "aB3_" * 100
+    texts = [f"token={long} end", f'"password": "{long}"', "password=abc123 ok", "api_key: 'xy9z'", "at 1700000000000002 us", "token: yes"]
+    out = [r.text for r in surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert all("aB3_aB3" not in t and len(t) == len(texts[i]) for i, t in enumerate(out[:2]))
+    assert out[0].endswith(" end") and "abc123" not in out[2] and "xy9z" not in out[3] and out[4:] == texts[4:]
