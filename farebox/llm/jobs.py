@@ -6,6 +6,8 @@ Each takes ``(spark, data_dir)``, reads ``documents``, ``pages``, ``benchmark``
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +77,11 @@ def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data and secrets replaced; the key is the setting ``spark.farebox.surrogateKey``."""
-    key = spark.conf.get("spark.farebox.surrogateKey", "farebox")
+    """All documents with personal data and secrets replaced; the key is the setting ``spark.farebox.surrogateKey``.
+
+    Without it each call draws a new random key, so that nobody can undo the surrogates, nor match them with another call's.
+    """
+    key = spark.conf.get("spark.farebox.surrogateKey", None) or token_hex(32)
     replaced = surrogates.replace_entities(_table(spark, data_dir, "documents"), key)
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
