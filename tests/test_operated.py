@@ -4,10 +4,12 @@ from datetime import date
 
 from builders import frames, snapshot, trip, trip_update_entity, utc, vehicle_entity
 
+from farebox.operators import forecast as FC
 from farebox.operators import operated as OP
 from farebox.operators import realtime as R
 from farebox.operators import state as S
 from farebox.operators import timetable_audit as TA
+from farebox.plans import payload_jobs
 
 CALLS_DDL = "trip_id string, stop_sequence int, stop_id string, arrival_time string, departure_time string, pickup_type int, drop_off_type int"
 TRIPS_DDL = "trip_id string, route_id string, agency_id string, service_id string, block_id string, shape_id string"
@@ -95,3 +97,21 @@ def test_deleting_a_fetch_nulls_only_references_to_it(spark):
     assert sorted(map(str, S.without_fetches(once, gone).collect())) == sorted(map(str, once.collect()))
     assert [r.source_snapshot_id for r in S.without_fetches(S.carriage_details_current(state), gone).collect()] == [None]
     assert S.without_fetches(S.trip_updates_current(S.trip_update_state(log)), gone).first().last_snapshot_id is None
+
+
+def test_forecast_falls_back_from_call_to_trip_to_authority_to_all(spark):
+    rows = [(1, "T1", f"2024011{d}", 1, delay) for d, delay in ((1, 10), (2, 20), (3, 90), (4, 21))] + [
+        (1, "T1", "20240114", 2, 5), (1, "T2", "20240114", 1, 6), (2, "T3", "20240114", 1, 7), (1, "T4", "20240111", 1, 500), (1, "T4", "20240112", 1, 500)]
+    calls = spark.createDataFrame(rows, "authority_id long, trip_id string, start_date string, stop_sequence long, delay long")
+    out = {(r.authority_id, r.trip_id, r.stop_sequence): (r.actual_delay, r.predicted_delay) for r in FC.arrival_forecast(calls).collect()}
+    assert out == {(1, "T1", 1): (21, 20.0), (1, "T1", 2): (5, 20.0), (1, "T2", 1): (6, 90.0), (2, "T3", 1): (7, 90.0)}
+    assert FC.arrival_forecast(calls.where("start_date = '20240114'")).count() == 0 == FC.arrival_forecast(calls.limit(0)).count()
+
+
+def test_forecast_beats_the_mean_delay(spark, tiny, scratch):
+    rows = payload_jobs.arrival_forecast(spark, tiny, out_dir=f"{scratch}/calls").collect()
+    calls = spark.read.parquet(f"{scratch}/calls")
+    assert len(rows) == calls.where(calls.start_date == rows[0].start_date).count() > 0
+    earlier = [r.delay for r in calls.where(calls.start_date < rows[0].start_date).collect()]
+    mean = sum(earlier) / len(earlier)
+    assert 2 * sum(abs(r.actual_delay - r.predicted_delay) for r in rows) <= sum(abs(r.actual_delay - mean) for r in rows)
