@@ -1,18 +1,16 @@
 """Language-model scores by prediction by partial matching (PPM) over bytes.
 
-Every byte of a text is predicted from the bytes before it, across white space, by
-contexts of 24 bytes down to none. A context gives the bytes that followed it in
-training a share by their counts, and the next shorter one the rest, so the
-probabilities of all bytes add up to one. Where a training text is scored, the
-byte in question is left out of the counts; otherwise long contexts would only
-recognise the text itself.
-
-Within a document the model adapts: the byte that last followed the same eight bytes
-is expected again, at a probability that the document's own hits and misses set.
-
-The counts are never held in one place. Texts are dealt to blocks. A block asks for
-each of its distinct pairs of context and byte once, and the pairs are dealt to shards
-by their context, so a shard knows all that followed it.
+Every byte of a text is predicted from the six bytes before it, across white space. If
+that context never preceded the byte in training, an escape leads to the next shorter
+one, where the bytes already ruled out are excluded, and so on down to no context.
+Where a training text is scored, the byte in question is left out of the counts;
+otherwise long contexts would only recognise the text itself.
+
+The trie of contexts is never held in one place. Its top, contexts of up to two bytes,
+has a fixed largest size and is sent to every task. The rest is dealt to shards by the
+nearest three bytes of the context, so a shard knows each of its contexts in full at
+every length. Texts are dealt to blocks, and a block asks for each of its different
+pairs of context and byte once.
 """
 
 from __future__ import annotations
@@ -27,17 +25,16 @@ from pyspark.sql import functions as F
 
 from farebox.llm.common import saved, training_part, with_row_key
 
-#: Lengths of the contexts in bytes. Up to seven bytes are compared as they are, longer ones by a 56-bit hash.
-LENGTHS = (0, 1, 2, 3, 4, 6, 12, 24)
-DEPTH = LENGTHS[-1]
-#: Bytes of text in a block, and for how many bytes of all texts there is a shard per length.
-BLOCK_BYTES, SHARD_BYTES = 2_000_000, 4_000_000
+#: Bytes in the longest context. With the byte that follows, it fits into one 64-bit number.
+ORDER = 6
+#: Bytes of text in a block, and for how many bytes of all texts there is a shard.
+BLOCK_BYTES, SHARD_BYTES = 4_000_000, 4_000_000
+#: Longer texts are dealt in pieces of this size.
+PIECE_BYTES = 1_000_000
 #: So many of the most frequent words are sent to every task; rarer ones are looked up by a join.
 FREQUENT_WORDS = 150_000
 #: Stands around texts; UTF-8 never uses this byte.
 END = b"\xff"
-#: Length of the contexts that are looked for within a document.
-REPEATED = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,143 +70,192 @@ def count_words(docs: DataFrame, held_out_parts: int = 10) -> DataFrame:
     return rows.mapInPandas(scan, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Block:
-    """Texts in a row, each with its end, and what stands before each of their bytes."""
-
-    def __init__(self, texts: list[str | None]):
-        plain = [b" ".join(words_of(t)) for t in texts]
-        self.flat = np.frombuffer(END * DEPTH + (END * DEPTH).join(plain) + END, np.uint8)
-        self.sizes = np.array([len(t) + 1 for t in plain])
-        self.starts = np.cumsum(self.sizes) - self.sizes  # among the predicted bytes
-        self.at = np.arange(self.sizes.sum()) + np.repeat(DEPTH + np.arange(len(plain)) * (DEPTH - 1), self.sizes)
-        self.byte = self.flat[self.at].astype(np.uint64)
-        self.eight = np.zeros(len(self.flat), np.uint64)  # the eight bytes before each place, the nearest one lowest
-        for k in range(1, 9):
-            self.eight[k:] |= self.flat[:-k].astype(np.uint64) << np.uint64(8 * k - 8)
-
-    def contexts(self, length: int) -> np.ndarray:
-        """The ``length`` bytes before each predicted byte, mixed, in the upper 56 bits."""
-        mixed = np.zeros(len(self.at), np.uint64)
-        for far in range((length - 1) // 8 * 8, -1, -8) if length else ():
-            part = self.eight[self.at - far]
-            if length - far < 8:
-                part &= np.uint64((1 << 8 * (length - far)) - 1)
-            mixed = part if length < 8 else ((mixed ^ mixed >> np.uint64(29)) * _ODD ^ part) * _ODD
-        if length > 7:
-            mixed ^= mixed >> np.uint64(32)
-        return mixed * _ODD << np.uint64(8)  # different contexts of up to seven bytes stay different
-
-    def pairs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of context and byte in the order of their contexts, how often each stands here, and the places in that order.
-
-        Places are sorted by as much of the context as fits beside their number, so a pair may, rarely, be listed twice.
-        """
-        context, room = self.contexts(length), len(self.at).bit_length()
-        places = context >> np.uint64(8 + room) << np.uint64(8 + room) | self.byte << np.uint64(room) | np.arange(len(self.at), dtype=np.uint64)
-        places.sort()
-        order = (places & np.uint64((1 << room) - 1)).astype(np.int64)
-        pair = (context | self.byte)[order]
-        first = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
-        return pair[first], np.diff(first, append=len(pair)), order
-
-
-def packed(pairs: np.ndarray) -> bytes:
+def keyed_bytes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each predicted byte, and where the keys of each piece start.
+
+    A key holds the context, nearest byte first, and then the byte itself. The first
+    ``ORDER`` bytes of a piece are only context.
+    """
+    flat = np.frombuffer(b"".join(pieces), np.uint8)
+    keys = flat[ORDER:].astype(np.uint64)
+    for k in range(1, ORDER + 1):
+        keys |= flat[ORDER - k : -k].astype(np.uint64) << np.uint64(8 * (ORDER + 1 - k))
+    sizes = np.array([len(p) for p in pieces])
+    predicted = np.ones(len(keys), bool)
+    predicted[(np.cumsum(sizes)[:-1, None] - ORDER + np.arange(ORDER)).ravel()] = False
+    return keys[predicted], np.cumsum(sizes - ORDER) - (sizes - ORDER)
+
+
+def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and how often each stands there."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.diff(first, append=len(keys))
+
+
+def shards_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A shard for each key, by the nearest three bytes of its context."""
+    return ((keys >> np.uint64(8 * ORDER - 16)) * _ODD >> np.uint64(48)).astype(np.uint16) >> np.uint16(16 - bits)
+
+
+def packed(keys: np.ndarray) -> bytes:
     """Differences of sorted numbers, first bytes first, which leaves long runs of zeros to compress."""
-    return np.diff(pairs, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def shares(asked: list[np.ndarray], counts: list[np.ndarray | None]) -> Iterator[np.ndarray]:
-    """For each block's pairs: the byte's own share after its context, and the share left to shorter contexts.
+class ShortContexts:
+    """The top of the trie: counts after contexts of two bytes, one and none.
+
+    ``codes`` are two bytes of context, the nearest first, and the byte that followed, so there are at most 256 ** 3.
+    """
 
-    ``counts`` is None for blocks that are not learned from. Half an occurrence of each
-    different byte is left to the shorter contexts.
+    def __init__(self, codes: np.ndarray, n: np.ndarray):
+        order = np.argsort(codes)
+        self.codes, self.n2 = codes[order].astype(np.int64), n[order].astype(float)
+        two, one, byte = self.codes >> 8, self.codes >> 16, self.codes & 255
+        self.n1 = np.bincount(one << 8 | byte, self.n2, 1 << 16)
+        self.n0 = np.bincount(byte, self.n2, 256)
+        self.total = [self.n0.sum(), self.n1.reshape(256, 256).sum(1), np.bincount(two, self.n2, 1 << 16)]
+        self.kinds = [np.count_nonzero(self.n0), np.count_nonzero(self.n1.reshape(256, 256), 1), np.bincount(two, minlength=1 << 16)]
+        # how often the bytes that a context has seen stand after the next shorter one
+        self.seen0 = (self.n1.reshape(256, 256) > 0) @ self.n0
+        self.seen1 = np.bincount(two, self.n1[one << 8 | byte], 1 << 16)
+
+    def after_two(self, codes: np.ndarray) -> np.ndarray:
+        if not len(self.codes):
+            return np.zeros(len(codes))
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.n2[at], 0.0)
+
+
+def levels(keys: np.ndarray, n: np.ndarray, short: ShortContexts) -> Iterator[tuple]:
+    """Follow each key from its longest context to none.
+
+    Each step gives, for every key: how often its byte followed the context, how often
+    any byte did, and how many different ones; then how often, and how many, of them had
+    already been seen after the next longer context.
     """
-    known = np.concatenate(asked)
-    known.sort()
-    known = known[np.concatenate(([True], known[1:] != known[:-1]))]
-    seen = np.zeros(len(known), np.int64)
-    for pairs, n in zip(asked, counts):
-        if n is not None:
-            np.add.at(seen, np.searchsorted(known, pairs), n)
-    context = known >> np.uint64(8)
-    new = np.concatenate(([True], context[1:] != context[:-1]))
-    first, context = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
-    total, kinds = np.add.reduceat(seen, first), np.add.reduceat(seen > 0, first, dtype=np.int64)
-    for pairs, own in zip(asked, counts):
-        at, learned = np.searchsorted(known, pairs), own is not None
-        # in a block that is learned from, each occurrence is left out of its own prediction
-        n, all_, different = seen[at] - learned, total[context[at]] - learned, kinds[context[at]] - (learned & (seen[at] == 1))
-        some = np.maximum(all_, 1)
-        yield np.stack([np.where(n > 0, (n - 0.5) / some, 0), np.where(all_ > 0, different / (2 * some), 1)]).astype(np.float32)
-
-
-#: Chance that the adaptive prediction is right before a document has shown it, by how many were right just before (0, 1, more).
-FIRST_CHANCE = (0.3, 0.5, 0.9)
-
-
-def repeated(before: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Predict each byte of a document by what last followed the same context.
-
-    Returns the places with such a prediction, whether it is right, and the
-    probability it is given, which rests on the places before.
+    pair, at, n = keys, np.arange(len(keys)), n.astype(float)
+    seen, before = np.zeros(len(keys)), np.zeros(len(keys))
+    for order in range(ORDER, 2, -1):
+        context = pair >> np.uint64(8)
+        group = np.cumsum(np.concatenate(([False], context[1:] != context[:-1])))
+        total, kinds = np.bincount(group, n), np.bincount(group, n > 0)
+        here = group[at]
+        yield n[at], total[here], kinds[here], seen, before
+        shorter = pair >> np.uint64(16) << np.uint64(8) | pair & np.uint64(255)
+        if order > 3:
+            pair = counted(shorter)[0]
+            up = np.searchsorted(pair, shorter)
+            fewer = np.bincount(up, n)
+            seen = np.bincount(group, fewer[up] * (n > 0))[here]
+            at, n = up[at], fewer
+        else:
+            last = short.after_two(shorter.astype(np.int64))
+            seen = np.bincount(group, last * (n > 0))[here]
+        before = kinds[here]
+    two, one, byte = ((keys >> np.uint64(8 * k)).astype(np.int64) for k in (ORDER - 1, ORDER, 0))
+    byte &= 255
+    yield last[at], short.total[2][two], short.kinds[2][two], seen, before
+    yield short.n1[one << 8 | byte], short.total[1][one], short.kinds[1][one], short.seen1[two], short.kinds[2][two]
+    yield short.n0[byte], short.total[0], short.kinds[0], short.seen0[one], short.kinds[1][one]
+
+
+def log_probabilities(keys: np.ndarray, n: np.ndarray, short: ShortContexts) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each key's byte after its context, as it is and with one occurrence left out.
+
+    Where a context has seen the byte n times among t, it gets (n - 1/2) / t. Half an
+    occurrence of each different byte is left for an escape to the next shorter context,
+    where bytes that were possible before are excluded. Bytes never seen share what is left at last.
     """
-    order = np.argsort(before, kind="stable")
-    same = before[order[1:]] == before[order[:-1]]
-    guess = np.full(len(byte), -1)
-    guess[order[1:][same]] = byte[order[:-1][same]]
-    asked = np.flatnonzero(guess >= 0)
-    right = guess[asked] == byte[asked]
-    one, two = (np.concatenate((np.zeros(k, bool), right[:-k])) if len(right) > k else np.zeros(len(right), bool) for k in (1, 2))
-    state = np.where(one & two, 2, one.astype(int))
-    p = np.zeros(len(right))
-    for s, chance in enumerate(FIRST_CHANCE):
-        own = right[state == s]
-        p[state == s] = (np.cumsum(own) - own + 2 * chance) / (np.arange(len(own)) + 2)
-    return asked, right, p
-
-
-def byte_scores(rows: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    out = []
+    p, is_open = [np.ones(len(keys)) for _ in range(2)], [np.ones(len(keys), bool) for _ in range(2)]
+    for step, (count, total, kinds, seen, before) in enumerate(levels(keys, n, short)):
+        for i, own in enumerate((np.zeros(len(keys)), (n > 0).astype(float))):
+            # still open with its own occurrence left out: longer contexts have seen the byte just that once
+            again = own if step else 0 * own
+            left = total - own - (seen - again * count)
+            different = kinds - own * (count == 1) - (before - again)
+            found = count - own
+            asked = is_open[i] & (left > 0)
+            share = np.where(found > 0, found - 0.5, different / 2)
+            p[i][asked] *= share[asked] / left[asked]
+            is_open[i] &= found <= 0
+    for i, own in enumerate((0, n > 0)):
+        unseen = 256 - (kinds - own * (count == 1))
+        out.append(np.log10(np.where(is_open[i], p[i] / unseen, p[i])))
+    return out[0], out[1]
+
+
+def cut_texts(rows: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``row``, ``learn``, ``part`` and ``bytes``: each text with its end, in pieces that begin with the ``ORDER`` bytes before them."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = []
+            for row, learn, text in zip(b["row"], b["learn"], b["text"]):
+                whole = END * ORDER + b" ".join(words_of(text)) + END
+                found += [(row, learn, i, whole[i : i + piece_bytes + ORDER]) for i in range(0, len(whole) - ORDER, piece_bytes)]
+            yield pd.DataFrame(found, columns=["row", "learn", "part", "bytes"])
+
+    return rows.select("row", "learn", "text").mapInPandas(cut, "row long, learn boolean, part long, bytes binary")
+
+
+def count_short_contexts(pieces: DataFrame) -> ShortContexts:
+    """Count what follows each two bytes of the texts that are learned from."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            block = np.cumsum([len(x) for x in b["bytes"]]) // BLOCK_BYTES
+            for _, some in b["bytes"].groupby(block):
+                keys = keyed_bytes(list(some))[0]
+                codes, n = counted((keys >> np.uint64(8 * ORDER - 8) << np.uint64(8) | keys & np.uint64(255)).astype(np.uint32))
+                yield pd.DataFrame({"code": codes.astype(np.int32), "n": n})
+
+    found = pieces.where("learn").select("bytes").mapInPandas(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    return ShortContexts(found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+
+
+def byte_scores(rows: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``row`` and ``score``, the log10 probability of each text, for ``rows`` of ``row``, ``text`` and ``learn``."""
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    blocks, shard_bits = size // block_bytes + 1, min((size // shard_bytes).bit_length(), 24)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)) * 2 + F.col("learn").cast("long"))
+    blocks, bits = size // block_bytes + 1, min((size // shard_bytes).bit_length(), 16)
+    pieces = cut_texts(rows, piece_bytes)
+    short = rows.sparkSession.sparkContext.broadcast(count_short_contexts(pieces))
+    dealt = pieces.select("row", "bytes", (F.pmod(F.xxhash64("row", "part"), F.lit(blocks)) * 2 + F.col("learn").cast("long")).alias("block"))
 
     def ask(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("row")
-        block, out = Block(list(group["text"])), []
-        for length in LENGTHS:
-            pairs, n, _ = block.pairs(length)
-            shard = (pairs >> np.uint64(8) >> np.uint64(56 - shard_bits)).astype(np.int64)
-            cuts = [0, *np.flatnonzero(np.diff(shard)) + 1, len(pairs)]
-            out += [(length, int(shard[i]), int(group["block"].iloc[0]), packed(pairs[i:j]), n[i:j].astype(np.uint32).tobytes() if group["learn"].iloc[0] else None)
-                    for i, j in zip(cuts, cuts[1:])]
-        return pd.DataFrame(out, columns=["length", "shard", "block", "pairs", "n"])
+        keys, n = counted(keyed_bytes(list(group["bytes"]))[0])
+        shard = shards_of(keys, bits)
+        order, block = np.argsort(shard, kind="stable"), int(group["block"].iloc[0])
+        keys, n, shard = keys[order], n[order].astype(np.uint32), shard[order]
+        cuts = [0, *np.flatnonzero(np.diff(shard)) + 1, len(keys)]
+        return pd.DataFrame([(int(shard[i]), block, packed(keys[i:j]), n[i:j].tobytes() if block % 2 else None) for i, j in zip(cuts, cuts[1:])],
+                            columns=["shard", "block", "keys", "n"])
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
-        counts = [None if n is None else np.frombuffer(n, np.uint32) for n in group["n"]]
-        return group[["length", "shard", "block"]].assign(shares=[s.tobytes() for s in shares([unpacked(p) for p in group["pairs"]], counts)])
+        asked = [unpacked(k) for k in group["keys"]]
+        keys = counted(np.concatenate(asked))[0]
+        seen = np.zeros(len(keys), np.int64)
+        for own, n in zip(asked, group["n"]):
+            if n is not None:
+                seen[np.searchsorted(keys, own)] += np.frombuffer(n, np.uint32)
+        scores = [s.astype(np.float32) for s in log_probabilities(keys, seen, short.value)]
+        return group[["shard", "block"]].assign(scores=[scores[b % 2][np.searchsorted(keys, own)].tobytes() for b, own in zip(group["block"], asked)])
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("row")
-        block, answers = Block(list(group["text"])), answers.sort_values(["length", "shard"])
-        p = np.full(len(block.at), 1 / 256)
-        for length in LENGTHS:
-            _, n, order = block.pairs(length)
-            own, rest = np.concatenate([np.frombuffer(s, np.float32).reshape(2, -1) for s in answers.loc[answers["length"] == length, "shares"]], 1)
-            p[order] = np.repeat(own, n) + np.repeat(rest, n) * p[order]
-        before = block.contexts(REPEATED)
-        for i, j in zip(block.starts, block.starts + block.sizes):
-            at, right, chance = repeated(before[i:j], block.byte[i:j])
-            p[i + at] = chance * right + (1 - chance) * p[i + at]
-        return pd.DataFrame({"row": group["row"], "score": np.add.reduceat(np.log10(p), block.starts)})
-
-    answers = (dealt.groupBy("block").applyInPandas(ask, "length int, shard int, block long, pairs binary, n binary")
-               .groupBy("length", "shard").applyInPandas(answer, "length int, shard int, block long, shares binary"))
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "row long, score double")
+        places, starts = keyed_bytes(list(group["bytes"]))
+        keys = counted(places)[0]
+        value = np.empty(len(keys))
+        value[np.argsort(shards_of(keys, bits), kind="stable")] = np.frombuffer(b"".join(answers.sort_values("shard")["scores"]), np.float32)
+        return pd.DataFrame({"row": group["row"], "score": np.add.reduceat(value[pd.Index(keys).get_indexer(places)], starts)})
+
+    answers = (dealt.groupBy("block").applyInPandas(ask, "shard int, block long, keys binary, n binary")
+               .groupBy("shard").applyInPandas(answer, "shard int, block long, scores binary"))
+    parts = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "row long, score double")
+    return parts.groupBy("row").agg(F.sum("score").alias("score"))
 
 
 def score_documents(docs: DataFrame, held_out_parts: int = 10, frequent: int = FREQUENT_WORDS) -> DataFrame:

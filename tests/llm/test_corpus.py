@@ -180,6 +180,49 @@ def test_text_probabilities_do_not_exceed_one(spark):
     assert all(many[i] == pytest.approx(one[i], abs=1e-5) for i in range(len(texts)))
 
 
+def plain_ppm(texts, learned, target, learn):
+    """log10 probability of ``target``, by counts held in one dictionary; its own bytes are left out one by one if it is learned from."""
+    whole = lambda t: b"\xff" * ppm.ORDER + b" ".join((t or "").encode().lower().split()) + b"\xff"
+    trie = defaultdict(Counter)
+    for text in (t for t, x in zip(texts, learned) if x):
+        data = whole(text)
+        for i in range(ppm.ORDER, len(data)):
+            for k in range(ppm.ORDER + 1):
+                trie[data[i - k : i]][data[i]] += 1
+    data, total = whole(target), 0.0
+    for i in range(ppm.ORDER, len(data)):
+        excluded, p = set(), 1.0
+        for k in range(ppm.ORDER, -1, -1):
+            here = Counter(trie[data[i - k : i]])
+            here[data[i]] -= learn
+            counts = {b: n for b, n in here.items() if n > 0 and b not in excluded}
+            if data[i] in counts:
+                p *= (counts[data[i]] - 0.5) / sum(counts.values())
+                break
+            if counts:
+                p *= len(counts) / 2 / sum(counts.values())
+            excluded |= set(counts)
+        else:
+            p /= 256 - len(excluded)
+        total += math.log10(p)
+    return total
+
+
+def test_scores_equal_a_plain_trie(spark):
+    """Made-up texts over few letters, so that contexts of every length recur; also odd ones, and pieces shorter than a text."""
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("aab cd"), rng.integers(1, 60))) for _ in range(30)] + ["", None, " ", "é€ x", "aaaaaaaaaaaa", "Zz", "\x00\x01", "aaaaaaaaaaaa"]
+    learned = [i % 3 > 0 for i in range(len(texts))]
+    rows = spark.createDataFrame(list(zip(range(len(texts)), texts, learned)), "row long, text string, learn boolean")
+    for sizes in ({}, {"block_bytes": 100, "shard_bytes": 50, "piece_bytes": 7}):
+        scores = {r.row: r.score for r in ppm.byte_scores(rows, **sizes).collect()}
+        for i, (text, learn) in enumerate(zip(texts, learned)):
+            assert scores[i] == pytest.approx(plain_ppm(texts, learned, text, learn), abs=1e-4)
+    # nothing to learn from: all bytes are equally likely
+    none = ppm.byte_scores(rows.withColumn("learn", F.lit(False)).where("row = 34")).first()
+    assert none.score == pytest.approx(-13 * math.log10(256))
+
+
 def text_scores(spark, learned, *others):
     rows = [(0, learned, True), *((i, t, False) for i, t in enumerate(others, 1))]
     scores = {r.row: r.score for r in ppm.byte_scores(spark.createDataFrame(rows, "row long, text string, learn boolean")).collect()}
