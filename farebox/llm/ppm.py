@@ -16,10 +16,11 @@ pairs of context and byte once.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ ORDER = 6
 BLOCK_BYTES, SHARD_BYTES = 4_000_000, 4_000_000
 #: Longer texts are dealt in pieces of this size.
 PIECE_BYTES = 1_000_000
+#: Compressed bytes of text whose short contexts are counted together.
+COUNTED_BYTES = 1_000_000
 #: So many of the most frequent words are sent to every task; rarer ones are looked up by a join.
 FREQUENT_WORDS = 150_000
 #: Stands around texts; UTF-8 never uses this byte.
@@ -70,12 +73,13 @@ def count_words(docs: DataFrame, held_out_parts: int = 10) -> DataFrame:
     return rows.mapInPandas(scan, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def keyed_bytes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def keyed_bytes(pieces: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A key for each predicted byte, and where the keys of each piece start.
 
-    A key holds the context, nearest byte first, and then the byte itself. The first
-    ``ORDER`` bytes of a piece are only context.
+    A key holds the context, nearest byte first, and then the byte itself. Pieces are
+    compressed, and their first ``ORDER`` bytes are only context.
     """
+    pieces = [zstandard.decompress(p) for p in pieces]
     flat = np.frombuffer(b"".join(pieces), np.uint8)
     keys = flat[ORDER:].astype(np.uint64)
     for k in range(1, ORDER + 1):
@@ -99,12 +103,12 @@ def shards_of(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 def packed(keys: np.ndarray) -> bytes:
-    """Differences of sorted numbers, first bytes first, which leaves long runs of zeros to compress."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Differences of sorted numbers, all first bytes first, which leaves long runs of zeros to compress."""
+    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 class ShortContexts:
@@ -192,13 +196,13 @@ def log_probabilities(keys: np.ndarray, n: np.ndarray, short: ShortContexts) ->
 
 
 def cut_texts(rows: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``row``, ``learn``, ``part`` and ``bytes``: each text with its end, in pieces that begin with the ``ORDER`` bytes before them."""
+    """``row``, ``learn``, ``part`` and ``bytes``: each text with its end, in compressed pieces that begin with the ``ORDER`` bytes before them."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = []
             for row, learn, text in zip(b["row"], b["learn"], b["text"]):
                 whole = END * ORDER + b" ".join(words_of(text)) + END
-                found += [(row, learn, i, whole[i : i + piece_bytes + ORDER]) for i in range(0, len(whole) - ORDER, piece_bytes)]
+                found += [(row, learn, i, zstandard.compress(whole[i : i + piece_bytes + ORDER], 1)) for i in range(0, len(whole) - ORDER, piece_bytes)]
             yield pd.DataFrame(found, columns=["row", "learn", "part", "bytes"])
 
     return rows.select("row", "learn", "text").mapInPandas(cut, "row long, learn boolean, part long, bytes binary")
@@ -208,9 +212,9 @@ def count_short_contexts(pieces: DataFrame) -> ShortContexts:
     """Count what follows each two bytes of the texts that are learned from."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            block = np.cumsum([len(x) for x in b["bytes"]]) // BLOCK_BYTES
+            block = np.cumsum([len(x) for x in b["bytes"]]) // COUNTED_BYTES
             for _, some in b["bytes"].groupby(block):
-                keys = keyed_bytes(list(some))[0]
+                keys = keyed_bytes(some)[0]
                 codes, n = counted((keys >> np.uint64(8 * ORDER - 8) << np.uint64(8) | keys & np.uint64(255)).astype(np.uint32))
                 yield pd.DataFrame({"code": codes.astype(np.int32), "n": n})
 
@@ -227,12 +231,12 @@ def byte_scores(rows: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: in
     dealt = pieces.select("row", "bytes", (F.pmod(F.xxhash64("row", "part"), F.lit(blocks)) * 2 + F.col("learn").cast("long")).alias("block"))
 
     def ask(group: pd.DataFrame) -> pd.DataFrame:
-        keys, n = counted(keyed_bytes(list(group["bytes"]))[0])
+        keys, n = counted(keyed_bytes(group["bytes"])[0])
         shard = shards_of(keys, bits)
         order, block = np.argsort(shard, kind="stable"), int(group["block"].iloc[0])
         keys, n, shard = keys[order], n[order].astype(np.uint32), shard[order]
         cuts = [0, *np.flatnonzero(np.diff(shard)) + 1, len(keys)]
-        return pd.DataFrame([(int(shard[i]), block, packed(keys[i:j]), n[i:j].tobytes() if block % 2 else None) for i, j in zip(cuts, cuts[1:])],
+        return pd.DataFrame([(int(shard[i]), block, packed(keys[i:j]), zstandard.compress(n[i:j].tobytes(), 1) if block % 2 else None) for i, j in zip(cuts, cuts[1:])],
                             columns=["shard", "block", "keys", "n"])
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
@@ -241,15 +245,15 @@ def byte_scores(rows: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: in
         seen = np.zeros(len(keys), np.int64)
         for own, n in zip(asked, group["n"]):
             if n is not None:
-                seen[np.searchsorted(keys, own)] += np.frombuffer(n, np.uint32)
+                seen[np.searchsorted(keys, own)] += np.frombuffer(zstandard.decompress(n), np.uint32)
         scores = [s.astype(np.float32) for s in log_probabilities(keys, seen, short.value)]
-        return group[["shard", "block"]].assign(scores=[scores[b % 2][np.searchsorted(keys, own)].tobytes() for b, own in zip(group["block"], asked)])
+        return group[["shard", "block"]].assign(scores=[zstandard.compress(scores[b % 2][np.searchsorted(keys, own)].tobytes(), 1) for b, own in zip(group["block"], asked)])
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        places, starts = keyed_bytes(list(group["bytes"]))
+        places, starts = keyed_bytes(group["bytes"])
         keys = counted(places)[0]
         value = np.empty(len(keys))
-        value[np.argsort(shards_of(keys, bits), kind="stable")] = np.frombuffer(b"".join(answers.sort_values("shard")["scores"]), np.float32)
+        value[np.argsort(shards_of(keys, bits), kind="stable")] = np.frombuffer(b"".join(map(zstandard.decompress, answers.sort_values("shard")["scores"])), np.float32)
         return pd.DataFrame({"row": group["row"], "score": np.add.reduceat(value[pd.Index(keys).get_indexer(places)], starts)})
 
     answers = (dealt.groupBy("block").applyInPandas(ask, "shard int, block long, keys binary, n binary")
