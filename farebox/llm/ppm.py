@@ -29,7 +29,7 @@ from farebox.llm.common import saved, training_part, with_row_key
 #: Bytes in the longest context. With the byte that follows, it fits into one 64-bit number.
 ORDER = 6
 #: Bytes of text in a block, and for how many bytes of all texts there is a shard.
-BLOCK_BYTES, SHARD_BYTES = 4_000_000, 4_000_000
+BLOCK_BYTES, SHARD_BYTES = 8_000_000, 4_000_000
 #: Longer texts are dealt in pieces of this size.
 PIECE_BYTES = 1_000_000
 #: Compressed bytes of text whose short contexts are counted together.
