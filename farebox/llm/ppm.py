@@ -83,7 +83,9 @@ def keyed_bytes(pieces: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     flat = np.frombuffer(b"".join(pieces), np.uint8)
     keys = flat[ORDER:].astype(np.uint64)
     for k in range(1, ORDER + 1):
-        keys |= flat[ORDER - k : -k].astype(np.uint64) << np.uint64(8 * (ORDER + 1 - k))
+        nearer = flat[ORDER - k : -k].astype(np.uint64)
+        nearer <<= np.uint64(8 * (ORDER + 1 - k))
+        keys |= nearer
     sizes = np.array([len(p) for p in pieces])
     predicted = np.ones(len(keys), bool)
     predicted[(np.cumsum(sizes)[:-1, None] - ORDER + np.arange(ORDER)).ravel()] = False
@@ -251,10 +253,16 @@ def byte_scores(rows: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: in
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         places, starts = keyed_bytes(group["bytes"])
-        keys = counted(places)[0]
-        value = np.empty(len(keys))
+        order = np.argsort(places)
+        places = places[order]
+        is_new = np.concatenate(([True], places[1:] != places[:-1]))
+        keys, which = places[is_new], np.cumsum(is_new, dtype=np.int32) - np.int32(1)
+        del places  # a block's arrays are large
+        value = np.empty(len(keys), np.float32)
         value[np.argsort(shards_of(keys, bits), kind="stable")] = np.frombuffer(b"".join(map(zstandard.decompress, answers.sort_values("shard")["scores"])), np.float32)
-        return pd.DataFrame({"row": group["row"], "score": np.add.reduceat(value[pd.Index(keys).get_indexer(places)], starts)})
+        at_place = np.empty(len(order), np.float32)
+        at_place[order] = value[which]
+        return pd.DataFrame({"row": group["row"], "score": np.add.reduceat(at_place, starts, dtype=np.float64)})
 
     answers = (dealt.groupBy("block").applyInPandas(ask, "shard int, block long, keys binary, n binary")
                .groupBy("shard").applyInPandas(answer, "shard int, block long, scores binary"))
