@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from farebox.session import new_run_dir
 
 
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read back, which cuts its lineage."""
     path = new_run_dir(df.sparkSession, job)

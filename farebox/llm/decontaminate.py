@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import with_row_key
+from farebox.llm.common import UNSPACED, saved, with_row_key
 
 #: Test items in one index; a larger benchmark takes several passes over the documents.
 INDEX_ITEMS = 20_000
@@ -20,41 +21,65 @@ K1, B = 1.2, 0.75
 SHINGLE_WORDS = 5
 
 _TO_SPACE = bytes.maketrans(bytes(range(33)) + b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 65)
+_LONE = re.compile(f"([{UNSPACED}])|[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]")
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])|\n+")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return (text or "").lower().encode().translate(_TO_SPACE).split()
+    """Lower-case words without ASCII punctuation; in scripts without spaces each character is a word."""
+    text = text or ""
+    if not text.isascii():
+        text = _LONE.sub(lambda m: f" {m[1] or ''} ", text)
+    return text.lower().encode().translate(_TO_SPACE).split()
 
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """An item's words, split before its last sentence; a single sentence is all question."""
-    parts = [w for w in map(words_of, re.split(r"(?<=[.!?])\s+|\n+", text)) if w]
+    parts = [w for w in map(words_of, _SENTENCE_END.split(text)) if w]
     return (sum(parts[:-1], []), parts[-1]) if len(parts) > 1 else (sum(parts, []), [])
 
 
+def terms_of(words: list[bytes]) -> list[bytes]:
+    """Pairs of adjacent words, or the only word."""
+    return [b" ".join(pair) for pair in zip(words, words[1:])] or words
+
+
+class Statistics(NamedTuple):
+    """What BM25 weighs terms by, over all items of a benchmark."""
+    items: int
+    mean_terms: float
+    items_with: dict[bytes, int]
+
+
+def statistics(items: list[list[bytes]]) -> Statistics:
+    """Statistics of items given as their terms."""
+    return Statistics(len(items), sum(map(len, items)) / max(len(items), 1), Counter(t for terms in items for t in set(terms)))
+
+
 class ItemIndex:
     """BM25 inverted index of test items with block-max WAND retrieval.
 
     Terms are pairs of adjacent words (a lone word if an item has no more). Scores
     are divided by what the item scores against itself, so 1 means that a passage
-    holds all of it and one threshold suits long and short items alike.
+    holds all of it and one threshold suits long and short items alike. An index of
+    only part of a benchmark takes the statistics of the whole.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], overall: Statistics | None = None):
         self.items = [(i, *question_and_answer(t)) for i, t in items if words_of(t)]
         self.words: dict[bytes, int] = {}
-        found = []
+        overall = overall or statistics([terms_of(q + a) for _, q, a in self.items])
+        found, df = [], {}
         for _, question, answer in self.items:
             ids = np.array([self.words.setdefault(w, len(self.words) + 1) for w in question + answer], dtype=np.int64)
-            found.append(Counter(self.terms(ids).tolist()))
+            terms = self.terms(ids).tolist()
+            found.append(Counter(terms))
+            df.update((t, overall.items_with[name]) for t, name in zip(terms, terms_of(question + answer)))
         self.longest = max((len(q) + len(a) for _, q, a in self.items), default=0)
-        mean = sum(c.total() for c in found) / max(len(found), 1)
-        df = Counter(t for c in found for t in c)
         postings = defaultdict(list)
         for n, c in enumerate(found):
-            norm = K1 * (1 - B + B * c.total() / mean)
-            own = {t: np.log1p((len(found) - df[t] + 0.5) / (df[t] + 0.5)) * f * (K1 + 1) / (f + norm) for t, f in c.items()}
+            norm = K1 * (1 - B + B * c.total() / overall.mean_terms)
+            own = {t: np.log1p((overall.items - df[t] + 0.5) / (df[t] + 0.5)) * f * (K1 + 1) / (f + norm) for t, f in c.items()}
             for t, x in own.items():
                 postings[t].append((n, x / sum(own.values())))
         # per term: item numbers, impacts, and the largest impact of each block of postings
@@ -158,13 +183,30 @@ def document_leaks(text: str | None, index: ItemIndex, threshold: float, overlap
     return out
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
+def count_terms(items: DataFrame) -> DataFrame:
+    """``part``, ``term``, how many items of the part hold it, and how many terms they have in all (in the row of the empty term, which all items hold)."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found: Counter[tuple[int, bytes]] = Counter()
+            length: Counter[tuple[int, bytes]] = Counter()
+            for part, text in zip(b["part"], b["text"]):
+                if terms := terms_of(sum(question_and_answer(text), [])):
+                    found.update((part, t) for t in {b"", *terms})
+                    length[part, b""] += len(terms)
+            yield pd.DataFrame([(*k, n, length[k]) for k, n in found.items()], columns=["part", "term", "items", "terms"])
+
+    return (items.select("part", "text").mapInPandas(count, "part long, term binary, items long, terms long")
+            .groupBy("part", "term").agg(F.sum("items").alias("items"), F.sum("terms").alias("terms")))
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8, index_items: int = INDEX_ITEMS) -> DataFrame:
     """List the documents that hold test items, one row per document and item.
 
     Every passage of every document is a query against the index of test items.
     Items that score ``threshold`` of their own score or more are verified: the
     passage must hold ``overlap`` of the item's five-word shingles and of its
-    answer's words. Returns ``row`` (the input row's number), ``doc_id``,
+    answer's words. A benchmark of more than ``index_items`` takes several indexes,
+    which score alike. Returns ``row`` (the input row's number), ``doc_id``,
     ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``. Null and
     empty texts match nothing, items without words are ignored, repeated rows
     match alike. An empty table on either side gives an empty result.
@@ -173,11 +215,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
     schema = f"row long, doc_id {kind}, item_id {dict(benchmark.dtypes)['item_id']}, score double, question_overlap double, answer_overlap double"
     keyed = with_row_key(docs.select("doc_id", "text"), "row")
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    passes = max(1, -(-items.count() // INDEX_ITEMS))
+    passes = max(1, -(-items.count() // index_items))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    terms = saved(count_terms(items), "benchmark_terms")
+    everywhere = terms.groupBy("term").agg(F.sum("items").alias("items"), F.sum("terms").alias("terms"))
     results = []
     for n in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).sort("item_id", "text")
-        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in part.collect()]))
+        known = everywhere.join(terms.where(F.col("part") == n).select("term"), "term", "left_semi").toPandas()
+        held = dict(zip(map(bytes, known["term"]), known["items"].tolist()))
+        total = held.get(b"", 0)
+        part = items.where(F.col("part") == n).sort("item_id", "text")
+        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in part.collect()], Statistics(total, int(known["terms"].sum()) / max(total, 1), held)))
 
         def scan(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for b in batches:

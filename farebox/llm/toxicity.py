@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -12,11 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import training_part, with_row_key
+from farebox.llm.common import UNSPACED, training_part, with_row_key
 
 #: Most labelled documents that a lexicon is learned from.
 LABEL_ROWS = 50_000
 STEM_LENGTHS = range(4, 9)
+#: In scripts without spaces, so many characters in a row may be a word.
+UNSPACED_LENGTHS = range(2, 5)
+_UNSPACED_RUN = re.compile(f"[{UNSPACED}]{{2,}}")
 #: Harmless phrases around words that are often insults.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "stupid question", "pathetic fallacy")
 
@@ -28,7 +32,7 @@ LOOKALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "l": "i", "|": "i",
 }
 _FOLD = {ord(k): v for k, v in LOOKALIKES.items()}
-_FOLD |= {i: " " for i in (*range(33), *map(ord, "!\"#$%&'()*+,-./:;<=>?[\\]^_`{}~«»“”‘’…–— "))}
+_FOLD |= {i: " " for i in (*range(33), *range(0x3000, 0x3040), *map(ord, "!\"#$%&'()*+,-./:;<=>?[\\]^_`{}~«»“”‘’…–— "))}
 _FOLD |= {0xFF01 + i: chr(0x21 + i).lower().translate(_FOLD) for i in range(94)}  # full-width forms
 _FOLD |= {ord(c): None for c in "­​‌‍⁠﻿"}  # invisible characters
 
@@ -63,14 +67,22 @@ def lexicon_sum(text: str | None, automaton: ahocorasick.Automaton) -> float:
     hits, spared = [], []
     for end, (size, weight) in automaton.iter(folded):
         (spared if weight is None else hits).append((end - size + 1, end, weight))
-    # a match counts unless an exception phrase covers its word
-    total = sum(w for i, j, w in hits if not any(a <= i and j <= b for a, b, _ in spared))
+    # A match counts unless an exception phrase covers its word. Both lists are in order of
+    # their ends, so going backwards only the earliest start of the phrases passed matters.
+    total, earliest = 0.0, len(folded)
+    for start, end, weight in reversed(hits):
+        while spared and spared[-1][1] >= end:
+            earliest = min(earliest, spared.pop()[0])
+        if start < earliest:
+            total += weight
     return total / np.sqrt(1 + folded.count(" ") / 100) if total else 0.0
 
 
 def _terms(text: str) -> set[str]:
-    words = {w for w in fold(text).split() if len(w) <= 64}
-    return {f" {w} " for w in words} | {f" {w[:k]}" for w in words for k in STEM_LENGTHS if len(w) > k}
+    folded = fold(text)
+    words = set(folded.split())
+    inside = {run[i : i + k] for run in _UNSPACED_RUN.findall(folded) for k in UNSPACED_LENGTHS for i in range(len(run) - k + 1)}
+    return {f" {w} " for w in words} | {f" {w[:k]}" for w in words for k in STEM_LENGTHS if len(w) > k} | inside
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_rows: int = LABEL_ROWS) -> ToxicityModel:
@@ -86,15 +98,15 @@ def fit(docs: DataFrame, labels: DataFrame, label_rows: int = LABEL_ROWS) -> Tox
     sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where("text is not null")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sides = (Counter(), Counter())
         for b in batches:
+            sides = (Counter(), Counter())
             for text, toxic in zip(b["text"], b["toxic"]):
                 sides[int(toxic > 0)].update(_terms(text))
                 sides[int(toxic > 0)][""] += 1  # counts the documents
-        terms = list(sides[0].keys() | sides[1].keys())
-        for i in range(0, len(terms), 50_000):
-            part = terms[i : i + 50_000]
-            yield pd.DataFrame({"term": part, "clean": [sides[0][t] for t in part], "toxic": [sides[1][t] for t in part]})
+            terms = list(sides[0].keys() | sides[1].keys())
+            for i in range(0, len(terms), 50_000):
+                part = terms[i : i + 50_000]
+                yield pd.DataFrame({"term": part, "clean": [sides[0][t] for t in part], "toxic": [sides[1][t] for t in part]})
 
     counts = sample.mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = "(toxic / (toxic + clean))"

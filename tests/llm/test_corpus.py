@@ -102,6 +102,21 @@ def test_benchmark_leaks(spark, docs):
     assert decontaminate.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_leaks_equal_a_plain_search_however_the_index_is_cut(spark):
+    # made-up test items of invented words and of random Chinese characters, some of them put into longer texts
+    rng = np.random.default_rng(7)
+    words = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 400, n))
+    signs = lambda n: "".join(chr(0x4E00 + x) for x in rng.integers(0, 400, n))
+    items = [(i, f"{words(12)}? {words(4)}.") for i in range(40)] + [(i, f"{signs(14)}？{signs(5)}。") for i in range(40, 80)]
+    around = lambda i, text: f"{words(90)} {text} {words(90)}" if i < 40 else f"{signs(90)}{text}{signs(90)}"
+    texts = [(i, around(i, text if i % 2 else "")) for i, text in items]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    held = {(d, i) for d, text in texts for i, item in items if item in text}
+    whole, cut = ({(r.doc_id, r.item_id): round(r.score, 9) for r in decontaminate.benchmark_leaks(docs, benchmark, index_items=n).collect()} for n in (1000, 15))
+    assert whole.keys() == held and len(held) == 40
+    assert whole == cut
+
+
 def test_wand_finds_what_scoring_everything_finds():
     rng = np.random.default_rng(3)
     items = [(i, " ".join(f"w{x}" for x in rng.zipf(1.3, 12) % 40)) for i in range(300)]
@@ -283,6 +298,31 @@ def test_lexicon_folding_and_exceptions():
     assert total("the trash can") == total("") == total(None) == total("periodicals") == 0
 
 
+def test_exceptions_equal_comparing_every_pair():
+    rng = np.random.default_rng(5)
+    found = toxicity.ToxicityModel({"a": 1.0, "ba": 2.0, "cab": 4.0}, ("aba", "cabb", "ac")).automaton()
+    for _ in range(200):
+        text = "".join(rng.choice(list("abc "), 40))
+        folded = toxicity.fold(text)
+        places = lambda term: [(i, i + len(term)) for i in range(len(folded)) if folded.startswith(term, i)]
+        spared = [x for term in ("aba", "cabb", "ac") for x in places(term)]
+        plain = sum(w for term, w in (("a", 1), ("ba", 2), ("cab", 4)) for i, j in places(term) if not any(a <= i and j <= b for a, b in spared))
+        assert np.isclose(toxicity.lexicon_sum(text, found), plain / np.sqrt(1 + folded.count(" ") / 100))
+
+
+def test_lexicon_learns_inside_clauses_and_from_long_words(spark):
+    # made-up insults: two rare characters inside clauses without spaces, and a word of 80 letters
+    rng = np.random.default_rng(6)
+    clause = lambda n: "".join(chr(0x4E00 + x) for x in rng.integers(0, 300, n))
+    long = "zq" * 40
+    rows = [(i, f"{clause(40)}\u9f98\u9f49{clause(40)}。" if i % 4 == 0 else f"some {long} here" if i % 4 == 1 else f"{clause(80)}。 some words here", int(i % 4 < 2)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    new = [(1, clause(9) + "\u9f98\u9f49" + clause(9)), (2, f"a {long}"), (3, clause(20)), (4, "some words")]
+    scores = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    assert min(scores[1], scores[2]) > 0.5 > max(scores[3], scores[4])
+
+
 def test_surrogates(spark):
     # made-up personal data
     texts = ["Mail ann.b@site.example.com or Ann.B@site.example.com, card 4111 1111 1111 1111.", "From 10.0.0.255 call +1 (212) 555-0199; card 4111111111111111",
