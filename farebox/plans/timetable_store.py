@@ -70,7 +70,8 @@ class TimetableStore:
         reports = []
         for spec in ST.TABLES:
             parents = {r.parent: self.first_loaded(state, r.parent) for r in spec.references}
-            loaded = ST.LoadedTable(spec, ST.missing_parents(ST.checked(ST.conform(chosen, spec, sources), spec), spec, parents).persist())
+            loaded = ST.load_table(ST.conform(chosen, spec, sources), spec, parents)
+            loaded.hold(loaded.checked)
             self._merge(state, spec, loaded)
             refused = (F.size("reasons") > 0) | (F.size("missing") > 0)
             report = loaded.checked.groupBy(*ARCHIVE, "table_name").agg(
@@ -79,7 +80,7 @@ class TimetableStore:
             part = State()
             self.tables.write(part, {"load_report": report.withColumn("bucket", F.lit(number)), "rejected_rows": rejected.withColumn("bucket", F.lit(number))})
             reports.append(part)
-            loaded.checked.unpersist()
+            loaded.release()
         for part in reports:
             state.add(part)
 
