@@ -1,5 +1,6 @@
 from datetime import datetime, timezone
 
+from builders import dealt_columns
 from pyspark.sql import functions as F
 
 from farebox.operators import static as ST
@@ -107,3 +108,9 @@ def test_decimal_parse_rounds_half_up(spark):
     first = load.validated["stops"].valid.filter("stop_id = 'S1' AND archive = 'feed/1.zip'")
     typed = ST.typed(first, ST.STOPS).first()
     assert str(typed.stop_lat) == "40.1234568"
+
+
+def test_stop_times_are_dealt_once(spark):
+    """Checking references must not shuffle every row of the largest table; only the last step, one row per key, does."""
+    table = ST.replace_by_key(_load(spark).validated["stop_times"].valid, ST.STOP_TIMES)
+    assert len([c for c in dealt_columns(table) if {"departure_time", "fields"} & c]) == 1
