@@ -46,3 +46,9 @@ def test_scans_prune_columns(spark, tiny):
     assert "entity" not in scan.split("ReadSchema:")[1]
     pushed = _plan(realtime_jobs.vehicles_in_latest_snapshot(spark, tiny))
     assert "PushedFilters: [IsNotNull(endpoint), EqualTo(endpoint,vehiclepositions)" in pushed
+
+
+def test_entities_are_not_sorted_before_the_shuffle_that_finds_copies(spark, tiny):
+    plan = _plan(realtime_jobs.trip_update_flatten(spark, tiny))
+    before = plan.split("hashpartitioning(snapshot_id", 1)[1]
+    assert "Sort" not in before and "Aggregate" not in before
