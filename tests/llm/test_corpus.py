@@ -4,11 +4,13 @@ import hashlib
 import itertools
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from farebox.llm import decontaminate, exact_dedup, html_text, jobs, mixing, ppm, quality, simhash, surrogates, toxicity, warc
@@ -238,6 +240,21 @@ def test_scores_equal_a_plain_trie(spark):
     assert none.score == pytest.approx(-13 * math.log10(256))
 
 
+def test_blocks_are_keyed_in_little_memory(monkeypatch):
+    """Made-up bytes; a block's keys take 8 bytes each, and what is needed besides must not be as large again."""
+    rng = np.random.default_rng(5)
+    pieces = [zstandard.compress(rng.integers(97, 101, 4000, np.uint8).tobytes()) for _ in range(2000)]
+    tracemalloc.start()
+    keys, starts = ppm.keyed_bytes(pieces)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * keys.nbytes
+    monkeypatch.setattr(ppm, "AT_ONCE_BYTES", 9000)
+    again, same_starts = ppm.keyed_bytes(pieces)
+    assert (again == keys).all() and (same_starts == starts).all()
+    assert (ppm.looked_up(keys[:50_000], lambda different: different) == keys[:50_000]).all()
+
+
 def text_scores(spark, learned, *others):
     rows = [(0, learned, True), *((i, t, False) for i, t in enumerate(others, 1))]
     scores = {r.row: r.score for r in ppm.byte_scores(spark.createDataFrame(rows, "row long, text string, learn boolean")).collect()}
