@@ -114,3 +114,21 @@ def test_stop_times_are_dealt_once(spark):
     """Checking references must not shuffle every row of the largest table; only the last step, one row per key, does."""
     table = ST.replace_by_key(_load(spark).validated["stop_times"].valid, ST.STOP_TIMES)
     assert len([c for c in dealt_columns(table) if {"departure_time", "fields"} & c]) == 1
+
+
+def test_small_tables_are_read_together(spark):
+    """Which copies are read, the small tables together, and the two large ones: four passes over the archives."""
+    rows = spark.createDataFrame(_archive_rows("feed/1.zip", datetime(2024, 2, 1, tzinfo=timezone.utc), [
+        (spec.member, [{c: "1" for c in spec.column_names}] * 3) for spec in ST.TABLES]), ROWS_DDL)
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            passed.add(b.num_rows)
+            yield b
+
+    load = StaticLoad.from_frames(rows.mapInArrow(count, rows.schema), spark.createDataFrame([(1, "A")], "source_id bigint, agency_id string"))
+    for spec in ST.TABLES:
+        assert load.conformed(spec.name).count() == 3
+    load.release()
+    assert passed.value == 4 * 3 * len(ST.TABLES)
